@@ -20,7 +20,9 @@ NOT_AN_INTEGER = "not an integer"
 NOT_UTF8 = "value is null or not UTF-8"
 
 
-def parse_sensor_line(df: DataFrame, line: str = "line", min_fields: int = 2) -> DataFrame:
+def parse_sensor_line(
+    df: DataFrame, line: str = "line", min_fields: int = 2, as_instant: bool = True
+) -> DataFrame:
     """Add ``sensor_id``, ``event_s``, ``vc``, ``ok`` and ``reason`` from ``id,ts[,vc]`` lines.
 
     A line is valid with at least ``min_fields`` fields, field 2 a 64-bit
