@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import strict_long
 from tidewater.functions.time import representable_seconds
+from tidewater.operators.lines import keep_flagged
 
 
 def with_event_time(
@@ -24,7 +25,9 @@ def with_event_time(
     """
     seconds = representable_seconds(strict_long(seconds_text))
     out = df.withColumn(out_s, seconds).withColumn(out_ms, F.col(out_s) * F.lit(1000))
-    return out if keep_untimed else out.where(F.col(out_s).isNotNull())
+    if keep_untimed:
+        return out
+    return keep_flagged(out.withColumn("_tw_timed", F.col(out_s).isNotNull()), "_tw_timed").drop("_tw_timed")
 
 
 def with_event_time_from_long(

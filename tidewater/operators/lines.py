@@ -28,26 +28,31 @@ def parse_sensor_line(
     A line is valid with at least ``min_fields`` fields, field 2 a 64-bit
     integer and, when a third field exists, field 3 a 32-bit integer. Extra
     fields are ignored. Invalid lines keep null values and carry a reason.
+    With ``as_instant`` the event time must also be a representable
+    timestamp. The line is split once; every test reads the split column.
     """
-    fields = comma_fields(line)
-    n = F.size(fields)
-    event_s = representable_seconds(strict_long(field(fields, 1)))
-    vc = strict_int(field(fields, 2))
+    fields = df.withColumn("_tw_fields", comma_fields(line))
+    f = F.col("_tw_fields")
+    event_s = strict_long(field(f, 1))
+    if as_instant:
+        event_s = representable_seconds(event_s)
+    typed = fields.withColumns({"_tw_n": F.size(f), "_tw_e": event_s, "_tw_v": strict_int(field(f, 2))})
+    n, e, v = F.col("_tw_n"), F.col("_tw_e"), F.col("_tw_v")
     reason = (
         F.when(n < F.lit(min_fields), F.lit(TOO_FEW_FIELDS))
-        .when(event_s.isNull(), F.lit(BAD_EVENT_TIME))
-        .when((n >= F.lit(3)) & vc.isNull(), F.lit(BAD_LEVEL))
+        .when(e.isNull(), F.lit(BAD_EVENT_TIME))
+        .when((n >= F.lit(3)) & v.isNull(), F.lit(BAD_LEVEL))
     )
-    staged = df.withColumn("_tw_fields", fields).withColumn("reason", reason)
+    judged = typed.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    return staged.withColumns(
+    return judged.withColumns(
         {
             "ok": ok,
-            "sensor_id": F.when(ok, F.col("_tw_fields")[0]),
-            "event_s": F.when(ok, event_s),
-            "vc": F.when(ok, vc),
+            "sensor_id": F.when(ok, field(f, 0)),
+            "event_s": F.when(ok, e),
+            "vc": F.when(ok, v),
         }
-    ).drop("_tw_fields")
+    ).drop("_tw_fields", "_tw_n", "_tw_e", "_tw_v")
 
 
 def parse_pair_line(df: DataFrame, line: str = "line", first: str = "id", second: str = "name") -> DataFrame:
@@ -55,16 +60,17 @@ def parse_pair_line(df: DataFrame, line: str = "line", first: str = "id", second
 
     Lines with fewer than two fields are rejected; later fields are dropped.
     """
-    fields = comma_fields(line)
+    staged = df.withColumn("_tw_fields", comma_fields(line))
+    fields = F.col("_tw_fields")
     ok = F.size(fields) >= F.lit(2)
-    return df.withColumns(
+    return staged.withColumns(
         {
             "ok": ok,
             "reason": F.when(~ok, F.lit(TOO_FEW_FIELDS)),
             first: F.when(ok, field(fields, 0)),
             second: F.when(ok, field(fields, 1)),
         }
-    )
+    ).drop("_tw_fields")
 
 
 def parse_number_line(df: DataFrame, line: str = "line", out: str = "n", bits: int = 32) -> DataFrame:
@@ -75,8 +81,21 @@ def parse_number_line(df: DataFrame, line: str = "line", out: str = "n", bits: i
     )
 
 
+def keep_flagged(df: DataFrame, flag: str) -> DataFrame:
+    """Rows whose ``flag`` is true, selected after the flag is computed.
+
+    A plain ``where`` on a flag derived from a parse is pushed below the
+    projection that parses, and the parse is then evaluated again inside
+    the filter. Passing each row through a zero- or one-element ``explode``
+    keeps the selection above the parse, so every line is parsed once.
+    """
+    pick = F.when(F.col(flag), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.withColumn("_tw_keep", F.explode(pick)).drop("_tw_keep")
+
+
 def valid(df: DataFrame) -> DataFrame:
-    return df.where(F.col("ok"))
+    """Rows that parsed (``ok``)."""
+    return keep_flagged(df, "ok")
 
 
 def quarantine(df: DataFrame, keep: list[str]) -> DataFrame:

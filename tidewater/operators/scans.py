@@ -13,8 +13,10 @@ contiguous buckets instead:
 3. each bucket runs its own ordered window, and the two parts combine.
 
 A bucket is a range of an integral order column, sized from the column's
-min, max and count so that it holds about ``rows_per_bucket`` rows, and the
-number of buckets is capped so the summary table has a known size bound.
+min, max and count so that it holds about ``rows_per_bucket`` rows (and so
+that there are at least a few buckets per core, to keep every core busy on
+small inputs). The number of buckets is capped, so the summary table has a
+known size bound.
 """
 
 from __future__ import annotations
@@ -47,6 +49,7 @@ def plan_buckets(
     order_value: Column,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    min_rows_per_bucket: int = 16_384,
 ) -> Buckets:
     """Size buckets from one small aggregate (min, max, count) of the order value."""
     row = df.agg(
@@ -55,7 +58,9 @@ def plan_buckets(
     lo, hi, n = row["lo"], row["hi"], row["n"]
     if not n:
         return Buckets(0, 1)
-    wanted = min(max_buckets, max(1, -(-n // max(1, rows_per_bucket))))
+    by_size = -(-n // max(1, rows_per_bucket))
+    by_cores = min(4 * df.sparkSession.sparkContext.defaultParallelism, max(1, n // min_rows_per_bucket))
+    wanted = min(max_buckets, max(1, by_size, by_cores if rows_per_bucket >= min_rows_per_bucket else 1))
     span = int(hi) - int(lo) + 1
     return Buckets(int(lo), max(1, -(-span // wanted)))
 
@@ -81,8 +86,12 @@ def running_max_before(
     """
     buckets = buckets or plan_buckets(df, order_value, rows_per_bucket)
     temps = {name: f"_tw_v{i}" for i, name in enumerate(values)}
-    staged = df.withColumn(_BUCKET, buckets.of(order_value)).withColumns(
-        {temps[name]: (F.col(v) if isinstance(v, str) else v) for name, v in values.items()}
+    # One shuffle by bucket feeds both the summary and the in-bucket window,
+    # so the input is computed once and the exchange is reused.
+    staged = (
+        df.withColumn(_BUCKET, buckets.of(order_value))
+        .withColumns({temps[name]: (F.col(v) if isinstance(v, str) else v) for name, v in values.items()})
+        .repartition(_BUCKET)
     )
     summary = staged.groupBy(_BUCKET).agg(*[F.max(t).alias(t) for t in temps.values()])
     # At most MAX_BUCKETS rows, so a single ordered window over it is cheap.
@@ -120,8 +129,12 @@ def keyed_running_sums(
     """
     buckets = buckets or plan_buckets(df, order_value, rows_per_bucket)
     temps = {name: f"_tw_s{i}" for i, name in enumerate(sums)}
-    staged = df.withColumn(_BUCKET, buckets.of(order_value)).withColumns(
-        {temps[name]: F.coalesce((F.col(v) if isinstance(v, str) else v).cast("long"), F.lit(0)) for name, v in sums.items()}
+    staged = (
+        df.withColumn(_BUCKET, buckets.of(order_value))
+        .withColumns(
+            {temps[name]: F.coalesce((F.col(v) if isinstance(v, str) else v).cast("long"), F.lit(0)) for name, v in sums.items()}
+        )
+        .repartition(*keys, _BUCKET)
     )
     summary = staged.groupBy(*keys, _BUCKET).agg(*[F.sum(t).alias(t) for t in temps.values()])
     earlier_buckets = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scans import DEFAULT_ROWS_PER_BUCKET, running_max_before
+from tidewater.operators.scans import DEFAULT_ROWS_PER_BUCKET, Buckets, running_max_before
 
 ON_TIME = "on_time"
 REFIRE = "refire"
@@ -30,13 +30,16 @@ def with_arrival_watermark(
     delay_ms: int,
     out: str = "watermark_ms",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Label rows with ``max(event_ms of earlier arrivals) - delay_ms - 1``.
 
     Null stands for minus infinity: no earlier row had an event time.
+    ``buckets`` may be planned from a cheaper source of the same order
+    values, such as the raw table before parsing.
     """
     scanned = running_max_before(
-        df, {"_tw_prev_max": F.col(event_ms)}, order_cols, order_value, rows_per_bucket
+        df, {"_tw_prev_max": F.col(event_ms)}, order_cols, order_value, rows_per_bucket, buckets
     )
     return scanned.withColumn(out, F.col("_tw_prev_max") - F.lit(delay_ms + 1)).drop("_tw_prev_max")
 
@@ -51,6 +54,7 @@ def with_two_sided_watermark(
     delay_ms: int,
     out: str = "watermark_ms",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Watermark of a two-input operator over an interleaved log.
 
@@ -68,6 +72,7 @@ def with_two_sided_watermark(
         order_cols,
         order_value,
         rows_per_bucket,
+        buckets,
     )
     both = F.col("_tw_left_max").isNotNull() & F.col("_tw_right_max").isNotNull()
     watermark = F.when(both, F.least("_tw_left_max", "_tw_right_max") - F.lit(delay_ms + 1))

@@ -47,10 +47,10 @@ def socket_feed_router(lines: DataFrame) -> DataFrame:
     always ok and fill nothing. Fields of other feeds, and all fields of a
     line that is not ok, are null.
     """
-    fields = comma_fields("line")
-    n_fields = F.size(fields)
     f = F.col("feed")
-    sensor = parse_sensor_line(lines, "line", 2, as_instant=False)
+    sensor = parse_sensor_line(lines, "line", 2, as_instant=False).withColumn("_tw_fields", comma_fields("line"))
+    fields = F.col("_tw_fields")
+    n_fields = F.size(fields)
     number = F.when(F.col("line").rlike(r"^[+-]?[0-9]+\z"), F.col("line").try_cast("bigint"))
     ok = (
         F.when(f == F.lit(SENSOR), F.col("ok"))
@@ -147,6 +147,30 @@ def kafka_keyed_records(lines: DataFrame) -> DataFrame:
     return parsed.select("seq", F.encode("_k", "UTF-8").alias("key"), F.encode("_v", "UTF-8").alias("value"))
 
 
+def forwarded_records(lines: DataFrame) -> DataFrame:
+    """Sensor lines as Kafka records that carry their identity for exactly-once reading.
+
+    Spark's Kafka sink retries whole micro-batches, so a record can be
+    written twice after a failure. Each record therefore carries its line's
+    ``seq`` as a header (and uses it as the key) so that readers, or
+    ``delivered_once``, keep one copy per seq: at-least-once writing plus
+    idempotent reading gives each line exactly once.
+    """
+    seq_bytes = F.encode(F.col("seq").cast("string"), "UTF-8")
+    return sensor_feed(lines).select(
+        "seq",
+        seq_bytes.alias("key"),
+        F.encode("line", "UTF-8").alias("value"),
+        F.array(F.struct(F.lit("seq").alias("key"), seq_bytes.alias("value"))).alias("headers"),
+    )
+
+
+def delivered_once(records: DataFrame) -> DataFrame:
+    """Read side of the forward: one record per ``seq`` header, replays dropped."""
+    seq = F.expr("cast(cast(filter(headers, h -> h.key = 'seq')[0].value as string) as bigint)")
+    return records.withColumn("seq", seq).dropDuplicates(["seq"])
+
+
 def hourly_archive_rows(lines: DataFrame, pattern: str = "yyyy-MM-dd HH") -> DataFrame:
     """Every line with the arrival-hour bucket it is archived under (UTC)."""
     return lines.select("seq", format_utc("arrived_at", pattern).alias("bucket"), "line")
@@ -195,6 +219,11 @@ def kafka_keyed_forward_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return kafka_keyed_records(lines)
 
 
+def exactly_once_kafka_forward_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    (lines,) = load(spark, base_dir, "socket_lines")
+    return forwarded_records(lines)
+
+
 def hourly_file_archive_job(spark: SparkSession, base_dir: str) -> DataFrame:
     (lines,) = load(spark, base_dir, "socket_lines")
     return hourly_archive_rows(lines)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.time import micros
 from tidewater.operators.events import with_event_time_from_long
 from tidewater.operators.joins import full_history_join, interval_join, interval_totals, window_join
+from tidewater.operators.scans import plan_buckets
 from tidewater.operators.watermark import window_closed, with_two_sided_watermark
 from tidewater.operators.windows import tumbling_start
 from tidewater.plans import sql
@@ -93,8 +94,11 @@ def interleaved(readings: DataFrame, pumps: DataFrame) -> DataFrame:
 
 
 def _marked_log(readings: DataFrame, pumps: DataFrame, delay_ms: int) -> DataFrame:
+    arrivals = readings.select("arrived_at").unionByName(pumps.select("arrived_at"))
+    buckets = plan_buckets(arrivals, micros("arrived_at"))
     return with_two_sided_watermark(
-        interleaved(readings, pumps), "side", 0, "event_ms", ["arrived_at", "side", "id"], micros("arrived_at"), delay_ms
+        interleaved(readings, pumps), "side", 0, "event_ms", ["arrived_at", "side", "id"], micros("arrived_at"),
+        delay_ms, buckets=buckets,
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.parsing import comma_fields, decode_utf8, field, is_valid_utf8, strict_int, strict_long
 from tidewater.functions.time import representable_seconds
 from tidewater.operators.dedup import drop_copies
-from tidewater.operators.lines import BAD_EVENT_TIME, BAD_LEVEL, NOT_UTF8, TOO_FEW_FIELDS
+from tidewater.operators.lines import BAD_EVENT_TIME, BAD_LEVEL, NOT_UTF8, TOO_FEW_FIELDS, valid
 from tidewater.plans import sql
 from tidewater.plans.common import load
 
@@ -35,31 +35,37 @@ def parse_sensor_records(records: DataFrame) -> DataFrame:
     A value is valid when it is UTF-8 with at least three fields, field 2 a
     64-bit and field 3 a 32-bit plain integer; extra fields are ignored.
     """
-    text = decode_utf8("value")
-    fields = comma_fields(text)
-    n = F.size(fields)
-    event_s = representable_seconds(strict_long(field(fields, 1)))
-    vc = strict_int(field(fields, 2))
+    staged = records.select(*POSITION, "value", decode_utf8("value").alias("_tw_text"))
+    staged = staged.withColumn("_tw_fields", comma_fields("_tw_text"))
+    f = F.col("_tw_fields")
+    typed = staged.withColumns(
+        {
+            "_tw_utf8": F.col("_tw_text").isNotNull() & F.is_valid_utf8("_tw_text"),
+            "_tw_n": F.size(f),
+            "event_s": representable_seconds(strict_long(field(f, 1))),
+            "vc": strict_int(field(f, 2)),
+        }
+    )
     reason = (
-        F.when(~is_valid_utf8("value"), F.lit(NOT_UTF8))
-        .when(n < F.lit(3), F.lit(TOO_FEW_FIELDS))
-        .when(event_s.isNull(), F.lit(BAD_EVENT_TIME))
-        .when(vc.isNull(), F.lit(BAD_LEVEL))
+        F.when(~F.col("_tw_utf8"), F.lit(NOT_UTF8))
+        .when(F.col("_tw_n") < F.lit(3), F.lit(TOO_FEW_FIELDS))
+        .when(F.col("event_s").isNull(), F.lit(BAD_EVENT_TIME))
+        .when(F.col("vc").isNull(), F.lit(BAD_LEVEL))
     )
-    return records.select(
+    return typed.select(
         *POSITION,
         "value",
         reason.alias("reason"),
-        field(fields, 0).alias("sensor_id"),
-        event_s.alias("event_s"),
-        vc.alias("vc"),
+        field(f, 0).alias("sensor_id"),
+        "event_s",
+        "vc",
     ).withColumn("ok", F.col("reason").isNull())
 
 
 def valid_sensor_records(records: DataFrame) -> DataFrame:
     """Distinct records (by position) whose values parse, as typed readings."""
     parsed = parse_sensor_records(drop_copies(records, POSITION))
-    return parsed.where(F.col("ok")).select(*POSITION, "sensor_id", "event_s", "vc")
+    return valid(parsed).select(*POSITION, "sensor_id", "event_s", "vc")
 
 
 def kafka_sensor_ingest(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import micros
 from tidewater.operators.joins import broadcast_if_small
-from tidewater.operators.scans import DEFAULT_ROWS_PER_BUCKET, running_max_before
+from tidewater.operators.scans import DEFAULT_ROWS_PER_BUCKET, plan_buckets, running_max_before
 from tidewater.operators.watermark import (
     LATE,
     ON_TIME,
@@ -34,9 +34,13 @@ PERIOD_US = 200_000
 
 
 def marked_readings(readings: DataFrame, delay_ms: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
-    """Timed readings with the watermark each met on arrival (``watermark_ms``)."""
+    """Timed readings with the watermark each met on arrival (``watermark_ms``).
+
+    Buckets are planned from the raw ``seq`` column, which needs no parsing.
+    """
+    buckets = plan_buckets(readings.select("seq"), F.col("seq"), rows_per_bucket)
     return with_arrival_watermark(
-        timed_readings(readings), "event_ms", ["seq"], F.col("seq"), delay_ms, "watermark_ms", rows_per_bucket
+        timed_readings(readings), "event_ms", ["seq"], F.col("seq"), delay_ms, "watermark_ms", rows_per_bucket, buckets
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import most_frequent, report_blocks
+from tidewater.operators.scans import plan_buckets
 from tidewater.operators.watermark import window_closed, with_arrival_watermark
 from tidewater.operators.windows import assign_sliding
 from tidewater.plans import sql
@@ -82,7 +83,8 @@ def socket_top_levels(
     is dropped from that window, exactly as a live job would drop it.
     """
     parsed = parsed_sensor_lines(lines, min_fields=3).where(F.col("vc").isNotNull())
-    marked = with_arrival_watermark(parsed, "event_ms", ["seq"], F.col("seq"), delay_ms)
+    buckets = plan_buckets(lines.select("seq"), F.col("seq"))
+    marked = with_arrival_watermark(parsed, "event_ms", ["seq"], F.col("seq"), delay_ms, buckets=buckets)
     windows = assign_sliding(marked, "event_s", size_s, slide_s, "_ws")
     end_ms = (F.col("_ws") + F.lit(size_s)) * F.lit(1000)
     kept = windows.where(~window_closed(F.col("watermark_ms"), end_ms))

@@ -380,3 +380,28 @@ TUMBLING_COUNT_WINDOWS_SQL = """
 WITH n AS (SELECT sensor_id, seq, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS r FROM readings)
 SELECT sensor_id, (r - 1) // 5 + 1 AS group_no, list(seq ORDER BY seq) AS seqs
 FROM n GROUP BY sensor_id, (r - 1) // 5 + 1 HAVING count(*) = 5"""
+
+
+# Processing-time windows -----------------------------------------------------
+
+
+def live_processing_time_windows(readings: DataFrame, size_s: int = SIZE_S) -> DataFrame:
+    """Per sensor, windows on the job's own clock instead of a stored ingest time.
+
+    Each row is stamped with ``current_timestamp()`` when the job processes
+    it. A batch run evaluates that clock once, so all rows of one run share
+    a window; the streaming form (``streaming.jobs.processing_time_window_counts``)
+    stamps every micro-batch as it arrives.
+    """
+    stamped = readings.withColumn("processed_at", F.current_timestamp())
+    w = F.window("processed_at", f"{size_s} seconds")
+    grouped = stamped.groupBy("sensor_id", w.alias("w")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("vc").alias("vc_sum")
+    )
+    return grouped.select(
+        "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count", "vc_sum"
+    )
+
+
+def live_processing_time_windows_job(spark, base_dir):
+    return live_processing_time_windows(_readings(spark, base_dir))

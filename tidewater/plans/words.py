@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import micros
 from tidewater.operators.ranking import most_frequent
-from tidewater.operators.scans import DEFAULT_ROWS_PER_BUCKET, keyed_row_number
+from tidewater.operators.scans import DEFAULT_ROWS_PER_BUCKET, keyed_row_number, plan_buckets
 from tidewater.operators.windows import ingest_window_start_us
 from tidewater.operators.words import tokenize, word_counts
 from tidewater.plans import sql
@@ -35,7 +35,8 @@ def socket_word_count_final(lines: DataFrame) -> DataFrame:
 def socket_word_count_running(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """For every token in arrival order, its word's running total so far."""
     tokens = tokenize(feed(lines, WORDS), "line", ["seq"], "pos", "word")
-    counted = keyed_row_number(tokens, ["word"], ["seq", "pos"], F.col("seq"), "count", rows_per_bucket)
+    buckets = plan_buckets(lines.select("seq"), F.col("seq"), rows_per_bucket)
+    counted = keyed_row_number(tokens, ["word"], ["seq", "pos"], F.col("seq"), "count", rows_per_bucket, buckets)
     return counted.select("seq", "pos", "word", "count")
 
 
@@ -54,6 +55,7 @@ def file_word_count_running(files: DataFrame, rows_per_bucket: int = DEFAULT_ROW
         micros("modified_at"),
         "count",
         rows_per_bucket,
+        plan_buckets(files.select("modified_at"), micros("modified_at"), rows_per_bucket),
     )
     return counted.select("path", "line_no", "pos", "word", "count")
 
