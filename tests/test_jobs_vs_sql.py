@@ -46,6 +46,9 @@ CASES = [
     (feeds.kafka_keyed_forward_job, feeds.KAFKA_KEYED_RECORDS_SQL),
     (feeds.sensor_jdbc_append_job, feeds.JDBC_ROWS_SQL),
     (feeds.parse_sensor_lines_job, feeds.PARSED_SENSOR_LINES_SQL),
+    (feeds.sensor_line_quarantine_job, feeds.SENSOR_LINE_QUARANTINE_SQL),
+    (kafka.kafka_sensor_quarantine_job, kafka.KAFKA_SENSOR_QUARANTINE_SQL),
+    (windows.dynamic_gap_rejects_job, windows.DYNAMIC_GAP_REJECTS_SQL),
     (feeds.socket_feed_router_job, feeds.FEED_ROUTER_SQL),
     (feeds.sensor_route_side_outputs_job, feeds.ROUTED_SENDER_LINES_SQL),
     (feeds.number_parity_partition_job, feeds.NUMBER_PARITY_SQL),

@@ -219,6 +219,11 @@ def kafka_keyed_forward_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return kafka_keyed_records(lines)
 
 
+def sensor_line_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    (lines,) = load(spark, base_dir, "socket_lines")
+    return sensor_line_quarantine(lines)
+
+
 def exactly_once_kafka_forward_job(spark: SparkSession, base_dir: str) -> DataFrame:
     (lines,) = load(spark, base_dir, "socket_lines")
     return forwarded_records(lines)
@@ -253,6 +258,14 @@ SELECT seq, feed, ok,
   CASE WHEN ok AND feed = 'number' THEN {sql.int64('line')} END AS n
 FROM k"""
 
+SENSOR_LINE_QUARANTINE_SQL = f"""
+WITH p AS (SELECT seq, line, {_F} AS f FROM socket_lines WHERE feed = 'sensor')
+SELECT seq, line, CASE
+    WHEN len(f) < 2 THEN 'too few fields'
+    WHEN {sql.int64('f[2]')} IS NULL THEN 'event time is not a 64-bit integer'
+    ELSE 'level is not a 32-bit integer' END AS reason
+FROM p WHERE len(f) < 2 OR {sql.int64('f[2]')} IS NULL OR (len(f) >= 3 AND {sql.int32('f[3]')} IS NULL)"""
+
 ROUTED_SENDER_LINES_SQL = f"""
 WITH p AS (SELECT seq, {_F} AS f FROM socket_lines WHERE feed = 'sender')
 SELECT seq, CASE WHEN f[1] = 's1' THEN 's1' WHEN f[1] = 's2' THEN 's2' ELSE 'main' END AS route,

@@ -116,6 +116,11 @@ def kafka_sensor_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return kafka_sensor_ingest(records)
 
 
+def kafka_sensor_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    (records,) = load(spark, base_dir, "kafka_records")
+    return kafka_sensor_quarantine(records)
+
+
 def kafka_replay_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     (records,) = load(spark, base_dir, "kafka_records")
     return kafka_replay_audit(records)
@@ -134,6 +139,16 @@ SELECT topic, "partition", "offset", f[1] AS sensor_id, to_timestamp({sql.int64(
        {sql.int32('f[3]')} AS vc
 FROM p WHERE len(f) >= 3 AND {sql.int64('f[2]')} IS NOT NULL AND {sql.int32('f[3]')} IS NOT NULL"""
 
+KAFKA_SENSOR_QUARANTINE_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value FROM kafka_records),
+p AS (SELECT *, try(decode(value)) AS txt, {sql.comma_fields('try(decode(value))')} AS f FROM d)
+SELECT topic, "partition", "offset", value, CASE
+    WHEN txt IS NULL THEN 'value is null or not UTF-8'
+    WHEN len(f) < 3 THEN 'too few fields'
+    WHEN {sql.int64('f[2]')} IS NULL THEN 'event time is not a 64-bit integer'
+    ELSE 'level is not a 32-bit integer' END AS reason
+FROM p WHERE txt IS NULL OR len(f) < 3 OR {sql.int64('f[2]')} IS NULL OR {sql.int32('f[3]')} IS NULL"""
+
 KAFKA_REPLAY_AUDIT_SQL = """
 SELECT topic, "partition", count(*) AS row_count, count(DISTINCT "offset") AS distinct_offsets,
        count(*) - count(DISTINCT "offset") AS replayed, min("offset") AS min_offset, max("offset") AS max_offset,

@@ -280,6 +280,10 @@ def session_window_dynamic_job(spark, base_dir):
     return session_window_dynamic(_readings(spark, base_dir))
 
 
+def dynamic_gap_rejects_job(spark, base_dir):
+    return dynamic_gap_rejects(_readings(spark, base_dir))
+
+
 def event_time_sessions_job(spark, base_dir):
     return event_time_sessions(_readings(spark, base_dir))
 
@@ -365,6 +369,8 @@ DYNAMIC_GAP_SESSIONS_SQL = _sessions_sql(
     "SELECT sensor_id, arrived_at AS st, arrived_at + to_seconds(vc) AS en FROM readings WHERE vc > 0"
 )
 
+DYNAMIC_GAP_REJECTS_SQL = "SELECT seq, sensor_id, vc FROM readings WHERE vc IS NULL OR vc <= 0"
+
 EVENT_SESSIONS_SQL = _sessions_sql(
     f"SELECT sensor_id, to_timestamp({sql.EVENT_S}) AS st, to_timestamp({sql.EVENT_S} + 5) AS en "
     f"FROM readings WHERE {sql.EVENT_S} IS NOT NULL"
