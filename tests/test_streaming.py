@@ -142,3 +142,41 @@ def test_jdbc_append_round_trip_on_embedded_derby(spark):
     append_jdbc(rows, url, "ws", props, batch_rows=3)
     back = spark.read.jdbc(url, "ws", properties=props)
     assert spark_rows(back.select("seq", "id", "ts")) == spark_rows(rows)
+
+
+def _in_order_pairs(spark):
+    # Made-up readings and pump events in event-time order, so nothing is late.
+    base = 1_772_352_000
+    reads = [(i, i, f"s{i % 2}", str(base + i), i % 7, base + i) for i in range(40)]
+    pumps = [(100 + i, f"s{i % 3}", base + i + (i % 4) - 1, i, base + i) for i in range(40)]
+    r = spark.createDataFrame(reads, "seq long, reading_id long, sensor_id string, ts string, vc int, at long")
+    p = spark.createDataFrame(pumps, "event_seq long, sensor_id string, t long, v int, at long")
+    r = r.withColumn("arrived_at", F.timestamp_seconds("at")).drop("at")
+    p = p.withColumn("arrived_at", F.timestamp_seconds("at")).drop("at")
+    return r, p
+
+
+def test_interval_and_window_join_streams_equal_batch(spark):
+    from tidewater.plans import joins
+
+    r, p = _in_order_pairs(spark)
+    rs = _stream(spark, "readings", r, 4)
+    ps = _stream(spark, "pump_events", p, 4, order=("event_seq",))
+    out = run_to_end(jobs.interval_join(rs, ps), "ij_stream")
+    assert spark_rows(out) == spark_rows(joins.readings_pumps_interval_join(r, p))
+    rs = _stream(spark, "readings", r, 4)
+    ps = _stream(spark, "pump_events", p, 4, order=("event_seq",))
+    out = run_to_end(jobs.window_join(rs, ps, delay="10 seconds"), "wj_stream")
+    batch = joins.readings_pumps_window_join(r, p).select("sensor_id", "window_start", "seq", "event_seq")
+    assert spark_rows(out) == spark_rows(batch)
+
+
+def test_kafka_ingest_stream_equals_batch(spark):
+    from tidewater.plans import kafka
+
+    records = read_table(spark, data_dir("sf0.001"), "kafka_records")
+    stream = _stream(spark, "kafka_records", records, 4, order=("kafka_ts", "topic", "partition", "offset"))
+    out = run_to_end(jobs.kafka_ingest(stream), "kafka_stream").where("ok").select(
+        "topic", "partition", "offset", "sensor_id", F.timestamp_seconds("event_s").alias("event_time"), "vc"
+    )
+    assert spark_rows(out) == spark_rows(kafka.kafka_sensor_ingest(records))
