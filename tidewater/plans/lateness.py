@@ -111,7 +111,9 @@ def watermark_periodic_audit(readings: DataFrame, delay_ms: int = DELAY_MS, peri
     """
     timed = timed_readings(readings).withColumn("_p", micros("arrived_at") - F.pmod(micros("arrived_at"), F.lit(period_us)))
     periods = timed.groupBy("_p").agg(F.max("event_ms").alias("_max"))
-    carried = running_max_before(periods, {"_before": F.col("_max")}, ["_p"], F.col("_p"))
+    # Bucket the period keys from the raw arrival column (no parse, no aggregate).
+    buckets = plan_buckets(readings.select("arrived_at"), micros("arrived_at"))
+    carried = running_max_before(periods, {"_before": F.col("_max")}, ["_p"], F.col("_p"), buckets=buckets)
     published = carried.select(
         "_p",
         (F.greatest("_before", "_max") - F.lit(delay_ms + 1)).alias("watermark_ms"),
@@ -139,33 +141,47 @@ def allowed_lateness_windows(readings: DataFrame) -> DataFrame:
 
     Firing 0 holds the on-time rows; each re-fire row, in arrival order,
     emits the window again with everything counted so far. Late rows join no
-    firing (see ``late_rows_side_output``).
+    firing (see ``late_rows_side_output``). One ordered window per (sensor,
+    window) computes the on-time totals and the running re-fire totals in a
+    single pass; the first row of a window also emits firing 0.
     """
-    c = classified_readings(readings)
-    keys = ["sensor_id", "_ws"]
-    on_time = c.where(F.col("_class") == F.lit(ON_TIME)).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n0"), F.sum("vc").alias("_s0"), F.count("vc").alias("_v0")
+    c = classified_readings(readings).select("sensor_id", "_ws", "seq", "vc", "_class")
+    whole = Window.partitionBy("sensor_id", "_ws")
+    upto = whole.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    on_time = F.col("_class") == F.lit(ON_TIME)
+    refire = F.col("_class") == F.lit(REFIRE)
+
+    def total(cond, value, frame):
+        return F.sum(F.when(cond, value)).over(frame)
+
+    staged = c.select(
+        "sensor_id",
+        "_ws",
+        refire.alias("_refire"),
+        F.row_number().over(whole.orderBy("seq")).alias("_pos"),
+        F.coalesce(total(on_time, F.lit(1), whole), F.lit(0)).alias("_n0"),
+        total(on_time, F.col("vc").cast("long"), whole).alias("_s0"),
+        F.coalesce(total(on_time & F.col("vc").isNotNull(), F.lit(1), whole), F.lit(0)).alias("_v0"),
+        F.coalesce(total(refire, F.lit(1), upto), F.lit(0)).alias("_k"),
+        total(refire, F.col("vc").cast("long"), upto).alias("_s1"),
+        F.coalesce(total(refire & F.col("vc").isNotNull(), F.lit(1), upto), F.lit(0)).alias("_v1"),
     )
-    order = Window.partitionBy(*keys).orderBy("seq")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    refires = c.where(F.col("_class") == F.lit(REFIRE)).select(
-        *keys,
-        F.row_number().over(order).alias("firing"),
-        F.sum("vc").over(upto).alias("_s1"),
-        F.count("vc").over(upto).alias("_v1"),
+    firings = F.array(
+        F.when((F.col("_pos") == 1) & (F.col("_n0") > 0), F.struct(F.lit(0).alias("firing"), F.lit(0).alias("k"))),
+        F.when(F.col("_refire"), F.struct(F.col("_k").cast("int").alias("firing"), F.col("_k").alias("k"))),
     )
-    later = refires.join(on_time, keys, "left").select(
-        *keys,
-        "firing",
-        (F.coalesce("_n0", F.lit(0)) + F.col("firing")).cast("long").alias("row_count"),
+    emitted = staged.withColumn("_f", F.explode(F.filter(firings, lambda x: x.isNotNull())))
+    k = F.col("_f.k")
+    return emitted.select(
+        "sensor_id",
+        F.timestamp_seconds("_ws").alias("window_start"),
+        F.col("_f.firing").alias("firing"),
+        (F.col("_n0") + k).cast("long").alias("row_count"),
         F.when(
-            F.coalesce("_v0", F.lit(0)) + F.col("_v1") > 0, F.coalesce("_s0", F.lit(0)) + F.coalesce("_s1", F.lit(0))
+            F.col("_v0") + F.when(k > 0, F.col("_v1")).otherwise(F.lit(0)) > 0,
+            F.coalesce("_s0", F.lit(0)) + F.when(k > 0, F.coalesce("_s1", F.lit(0))).otherwise(F.lit(0)),
         ).alias("vc_sum"),
     )
-    first = on_time.select(*keys, F.lit(0).alias("firing"), F.col("_n0").alias("row_count"), F.col("_s0").alias("vc_sum"))
-    return first.unionByName(later).select(
-        "sensor_id", F.timestamp_seconds("_ws").alias("window_start"), "firing", "row_count", "vc_sum"
-    )
 
 
 def allowed_lateness_final_windows(readings: DataFrame) -> DataFrame:
