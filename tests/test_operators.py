@@ -171,3 +171,27 @@ def test_set_delete_fire_counts(spark):
     df = spark.createDataFrame(rows, "k string, id long, action string, d long, t long")
     got = set_delete_fire_counts(df, ["k"], "d", "action", "t", ["t", "id"])
     assert sorted((r.k, r.fires) for r in got.collect()) == [("a", 2), ("b", 1), ("c", 1)]
+
+
+def test_fold_in_order_concatenates_in_order(spark):
+    from tidewater.operators.callbacks import fold_in_order
+
+    df = spark.createDataFrame([("a", 3, "3"), ("a", 1, "1"), ("a", 2, "2"), ("b", 1, "9")], "k string, o long, v string")
+    got = {r.k: r.folded for r in fold_in_order(df, ["k"], "o", "v", lambda acc, x: F.concat(acc, x)).collect()}
+    assert got == {"a": "123", "b": "9"}
+
+
+def test_numbered_sequence_and_pandas_callbacks(spark):
+    from tidewater.operators.callbacks import map_batches, process_groups
+    from tidewater.sources.generated import numbered
+
+    seq = numbered(spark, 1000, "number", 2)
+    values = [r.value for r in seq.orderBy("index").collect()]
+    assert values[0] == "number0" and values[-1] == "number999" and len(values) == 1000
+    sizes = process_groups(
+        seq.withColumn("k", F.col("index") % 3), ["k"],
+        lambda pdf: pdf.groupby("k", as_index=False).size().rename(columns={"size": "n"}), "k long, n long"
+    )
+    assert sorted((r.k, r.n) for r in sizes.collect()) == [(0, 334), (1, 333), (2, 333)]
+    upper = map_batches(seq.select("value"), lambda pdf: pdf.assign(value=pdf["value"].str.upper()), "value string")
+    assert upper.where(F.col("value") == "NUMBER7").count() == 1

@@ -101,6 +101,11 @@ def route_outputs(routed: DataFrame, route: str) -> DataFrame:
     return routed.where(F.col("route") == F.lit(route))
 
 
+def write_routes(routed: DataFrame, out_dir: str, mode: str = "error") -> None:
+    """Every route as its own output folder (``route=<name>``), written in one pass."""
+    routed.write.mode(mode).partitionBy("route").parquet(out_dir)
+
+
 # Number feed -----------------------------------------------------------------
 
 

@@ -201,3 +201,27 @@ def processing_time_window_counts(readings: DataFrame, size_s: int = 10) -> Data
     return grouped.select(
         "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count", "vc_sum"
     )
+
+
+def window_collect(readings: DataFrame, delay: str = "0 seconds", size_s: int = 10) -> DataFrame:
+    """Per sensor and tumbling event window, the kept rows once the watermark closes it; append mode.
+
+    ``delay`` "0 seconds" closes windows with no wait (a monotonic
+    watermark); a longer delay waits for out-of-order rows.
+    """
+    timed = _event_time(with_event_time(readings, "ts")).withWatermark("event_time", delay)
+    grouped = timed.groupBy("sensor_id", F.window("event_time", f"{size_s} seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sort_array(F.collect_list("seq")).alias("seqs")
+    )
+    return grouped.select(
+        "sensor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "row_count", "seqs"
+    )
+
+
+def full_history_join(readings: DataFrame, tags: DataFrame) -> DataFrame:
+    """Every reading with every tag row of its sensor, emitted when the later row arrives.
+
+    Without watermarks Spark keeps both sides in state for good, as a full
+    history join must; prefer the interval join for unbounded streams.
+    """
+    return readings.select("sensor_id", "seq", "ts").join(tags.select("sensor_id", "tag", "weight"), "sensor_id")
