@@ -44,6 +44,7 @@ CASES = [
     (kafka.kafka_replay_audit_job, kafka.KAFKA_REPLAY_AUDIT_SQL),
     (feeds.kafka_value_forward_job, feeds.KAFKA_VALUE_RECORDS_SQL),
     (feeds.kafka_keyed_forward_job, feeds.KAFKA_KEYED_RECORDS_SQL),
+    (feeds.exactly_once_kafka_forward_job, feeds.FORWARDED_RECORDS_SQL),
     (feeds.sensor_jdbc_append_job, feeds.JDBC_ROWS_SQL),
     (feeds.parse_sensor_lines_job, feeds.PARSED_SENSOR_LINES_SQL),
     (feeds.sensor_line_quarantine_job, feeds.SENSOR_LINE_QUARANTINE_SQL),

@@ -293,6 +293,11 @@ SELECT seq, f[1] AS id, f[2] AS ts FROM p WHERE len(f) >= 2"""
 KAFKA_VALUE_RECORDS_SQL = """
 SELECT seq, CAST(NULL AS BLOB) AS key, encode(line) AS value FROM socket_lines WHERE feed = 'sensor'"""
 
+FORWARDED_RECORDS_SQL = """
+SELECT seq, encode(CAST(seq AS VARCHAR)) AS key, encode(line) AS value,
+       [{'key': 'seq', 'value': encode(CAST(seq AS VARCHAR))}] AS headers
+FROM socket_lines WHERE feed = 'sensor'"""
+
 KAFKA_KEYED_RECORDS_SQL = f"""
 WITH p AS (SELECT seq, {_F} AS f FROM socket_lines WHERE feed = 'sensor')
 SELECT seq, encode(f[1]) AS key, encode(f[2]) AS value FROM p WHERE len(f) >= 2"""
