@@ -195,3 +195,16 @@ def test_numbered_sequence_and_pandas_callbacks(spark):
     assert sorted((r.k, r.n) for r in sizes.collect()) == [(0, 334), (1, 333), (2, 333)]
     upper = map_batches(seq.select("value"), lambda pdf: pdf.assign(value=pdf["value"].str.upper()), "value string")
     assert upper.where(F.col("value") == "NUMBER7").count() == 1
+
+
+def test_materialized_late_outputs_equal_recomputed(spark):
+    import os
+
+    from tidewater.plans import joins
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    readings = spark.read.parquet(f"{base}/readings.parquet")
+    pumps = spark.read.parquet(f"{base}/pump_events.parquet")
+    a = joins.interval_join_late_outputs(readings, pumps)
+    b = joins.interval_join_late_outputs(readings, pumps, materialize=True)
+    assert Counter(a.collect()) == Counter(b.collect())

@@ -21,6 +21,7 @@ from tidewater.operators.watermark import window_closed, with_two_sided_watermar
 from tidewater.operators.windows import tumbling_start
 from tidewater.plans import sql
 from tidewater.plans.common import load, timed_readings
+from tidewater.session import scratch_path
 
 JOIN_WINDOW_S = 5
 BOUND_S = 3
@@ -102,17 +103,32 @@ def _marked_log(readings: DataFrame, pumps: DataFrame, delay_ms: int) -> DataFra
     )
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write the labelled log once as Parquet in the shared scratch folder; branches read it back.
+
+    The late outputs and both join inputs all come from the same labelled
+    log. Without this, each branch recomputes the watermark scan with its
+    own shuffle, since column pruning gives the branches different plans.
+    That is cheaper on small inputs; on very large logs one write and three
+    pruned reads cost less than two extra shuffles.
+    """
+    path = scratch_path(df.sparkSession, "labelled-log")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def interval_join_late_outputs(readings: DataFrame, pumps: DataFrame, bound_s: int = BOUND_S,
-                               delay_ms: int = DELAY_MS) -> DataFrame:
+                               delay_ms: int = DELAY_MS, materialize: bool = False) -> DataFrame:
     """The interval join as a live job: late rows of either side go to their own output.
 
     A row is late when its event time is below the join's watermark (the
     smaller of the two inputs'). Returns ``output`` = ``joined``,
     ``left_late`` or ``right_late``.
     """
-    marked = _marked_log(readings, pumps, delay_ms)
     late = F.coalesce(F.col("event_ms") < F.col("watermark_ms"), F.lit(False))
-    marked = marked.withColumn("_late", late)
+    marked = _marked_log(readings, pumps, delay_ms).withColumn("_late", late)
+    if materialize:
+        marked = _materialized(marked)
     late_rows = marked.where(F.col("_late")).select(
         F.when(F.col("side") == 0, F.lit("left_late")).otherwise(F.lit("right_late")).alias("output"),
         "sensor_id",
@@ -128,13 +144,16 @@ def interval_join_late_outputs(readings: DataFrame, pumps: DataFrame, bound_s: i
     return joined.unionByName(late_rows)
 
 
-def window_join_live(readings: DataFrame, pumps: DataFrame, size_s: int = JOIN_WINDOW_S) -> DataFrame:
+def window_join_live(readings: DataFrame, pumps: DataFrame, size_s: int = JOIN_WINDOW_S,
+                     materialize: bool = False) -> DataFrame:
     """The window join as a live job with monotonic watermarks.
 
     A row whose window had already fired when it arrived drops out; at the
     end of input every window fires.
     """
     marked = _marked_log(readings, pumps, 0).withColumn("_ws", tumbling_start("t_s", size_s))
+    if materialize:
+        marked = _materialized(marked)
     end_ms = (F.col("_ws") + F.lit(size_s)) * F.lit(1000)
     kept = marked.where(~window_closed(F.col("watermark_ms"), end_ms))
     left = kept.where(F.col("side") == 0).select(F.col("id").alias("seq"), "sensor_id", "_ws")
