@@ -1,6 +1,6 @@
 """Parsing of comma-separated feed lines into typed columns.
 
-Every parser keeps the verdict next to the values (``ok`` plus a
+Every parser keeps the outcome next to the values (``ok`` plus a
 ``reason``), so one pass both feeds the typed output and the quarantine of
 lines that do not parse.
 """
@@ -43,9 +43,9 @@ def parse_sensor_line(
         .when(e.isNull(), F.lit(BAD_EVENT_TIME))
         .when((n >= F.lit(3)) & v.isNull(), F.lit(BAD_LEVEL))
     )
-    judged = typed.withColumn("reason", reason)
+    checked = typed.withColumn("reason", reason)
     ok = F.col("reason").isNull()
-    return judged.withColumns(
+    return checked.withColumns(
         {
             "ok": ok,
             "sensor_id": F.when(ok, field(f, 0)),
