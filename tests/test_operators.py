@@ -66,11 +66,11 @@ def test_scans_do_not_depend_on_bucketing(spark):
     rows = [(rnd.choice(["hot", "hot", "hot", "b", "c"]), i, rnd.choice([None, rnd.randint(-5, 50)])) for i in range(400)]
     df = spark.createDataFrame(rows, "k string, seq long, v int")
     results = []
-    for rpb in (1 << 20, 7, 1):
+    for rpb in (1 << 20, 100, 7, 1):
         summed = keyed_running_sums(df, ["k"], ["seq"], F.col("seq"), {"s": "v"}, True, rpb)
         maxed = running_max_before(summed, {"m": F.col("v")}, ["seq"], F.col("seq"), rpb)
         results.append(sorted(tuple(r) for r in maxed.select("seq", "s", "m").collect()))
-    assert results[0] == results[1] == results[2]
+    assert results[0] == results[1] == results[2] == results[3]
     expect, totals, best = [], {}, None
     for k, seq, v in rows:
         totals[k] = totals.get(k, 0) + (v or 0)

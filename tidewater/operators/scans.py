@@ -111,6 +111,12 @@ def running_max_before(
     return out.drop(*drop)
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
+    """Keys with more than ``threshold`` rows; there are at most ``rows / threshold`` of them."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tw_rows"))
+    return counts.where(F.col("_tw_rows") > F.lit(threshold)).select(*keys, F.lit(True).alias("_tw_hot"))
+
+
 def keyed_running_sums(
     df: DataFrame,
     keys: Sequence[str],
@@ -120,23 +126,33 @@ def keyed_running_sums(
     inclusive: bool = True,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     buckets: Buckets | None = None,
+    max_hot_keys: int = 1_000_000,
 ) -> DataFrame:
     """Add per-key running sums in ``order_cols`` order, split for hot keys.
 
     Each output is the sum of its value over the key's rows up to and
     including the current one (``inclusive``) or strictly before it. Nulls
     count as zero, so an output is never null. Keys must not be null.
+
+    Only keys with more than ``rows_per_bucket`` rows are split into
+    buckets; every other key runs one ordered window and needs no summary,
+    so the summary table stays small however many keys there are.
     """
+    from tidewater.operators.joins import broadcast_if_small
+
     buckets = buckets or plan_buckets(df, order_value, rows_per_bucket)
     temps = {name: f"_tw_s{i}" for i, name in enumerate(sums)}
+    hot = broadcast_if_small(hot_keys(df, keys, rows_per_bucket), max_hot_keys)
+    flagged = df.join(hot, list(keys), "left")
+    bucket = F.when(F.col("_tw_hot"), buckets.of(order_value)).otherwise(F.lit(-1).cast("long"))
     staged = (
-        df.withColumn(_BUCKET, buckets.of(order_value))
+        flagged.withColumn(_BUCKET, bucket)
         .withColumns(
             {temps[name]: F.coalesce((F.col(v) if isinstance(v, str) else v).cast("long"), F.lit(0)) for name, v in sums.items()}
         )
         .repartition(*keys, _BUCKET)
     )
-    summary = staged.groupBy(*keys, _BUCKET).agg(*[F.sum(t).alias(t) for t in temps.values()])
+    summary = staged.where(F.col("_tw_hot")).groupBy(*keys, _BUCKET).agg(*[F.sum(t).alias(t) for t in temps.values()])
     earlier_buckets = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
         *keys, _BUCKET, *[F.sum(t).over(earlier_buckets).alias(f"{t}_carry") for t in temps.values()]
@@ -153,7 +169,7 @@ def keyed_running_sums(
             for name, t in temps.items()
         }
     )
-    drop = [_BUCKET, *temps.values(), *[f"{t}_local" for t in temps.values()], *[f"{t}_carry" for t in temps.values()]]
+    drop = [_BUCKET, "_tw_hot", *temps.values(), *[f"{t}_local" for t in temps.values()], *[f"{t}_carry" for t in temps.values()]]
     return out.drop(*drop)
 
 
