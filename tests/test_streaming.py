@@ -180,3 +180,32 @@ def test_kafka_ingest_stream_equals_batch(spark):
         "topic", "partition", "offset", "sensor_id", F.timestamp_seconds("event_s").alias("event_time"), "vc"
     )
     assert spark_rows(out) == spark_rows(kafka.kafka_sensor_ingest(records))
+
+
+def test_window_collect_and_final_windows_streams_equal_batch(spark):
+    from tidewater.plans import lateness
+
+    r, _ = _in_order_pairs(spark)
+    sentinel = spark.createDataFrame(
+        [(999, 999, "s0", str(1_772_352_000 + 10_000), 1)], "seq long, reading_id long, sensor_id string, ts string, vc int"
+    ).withColumn("arrived_at", F.timestamp_seconds(F.lit(1_772_352_000 + 10_000)))
+    rows = r.unionByName(sentinel)
+    cutoff = F.timestamp_seconds(F.lit(1_772_352_000 + 9_990))
+    out = run_to_end(jobs.window_collect(_stream(spark, "readings", rows, 4)), "wc_stream")
+    batch = lateness.tumbling_event_window_collect(rows).where(F.col("window_start") < cutoff)
+    assert spark_rows(out) == spark_rows(batch)
+    out = run_to_end(jobs.final_windows(_stream(spark, "readings", rows, 4)), "final_stream")
+    batch = lateness.allowed_lateness_final_windows(rows).where(F.col("window_start") < cutoff)
+    assert spark_rows(out) == spark_rows(batch)
+
+
+def test_ingest_sessions_stream_equal_batch(spark):
+    r, _ = _in_order_pairs(spark)
+    gaps = r.withColumn("arrived_at", F.timestamp_seconds(F.lit(1_772_352_000) + F.col("seq") * F.lit(3) + (F.col("seq") % 4) * 2))
+    sentinel = spark.createDataFrame(
+        [(999, 999, "s0", "1", 1)], "seq long, reading_id long, sensor_id string, ts string, vc int"
+    ).withColumn("arrived_at", F.timestamp_seconds(F.lit(1_772_352_000 + 10_000)))
+    rows = gaps.unionByName(sentinel)
+    out = run_to_end(jobs.ingest_sessions(_stream(spark, "readings", rows, 4)), "sessions_stream")
+    batch = windows.session_window_gap(rows).where(F.col("session_start") < F.timestamp_seconds(F.lit(1_772_352_000 + 9_000)))
+    assert spark_rows(out) == spark_rows(batch)
