@@ -209,3 +209,38 @@ def test_ingest_sessions_stream_equal_batch(spark):
     out = run_to_end(jobs.ingest_sessions(_stream(spark, "readings", rows, 4)), "sessions_stream")
     batch = windows.session_window_gap(rows).where(F.col("session_start") < F.timestamp_seconds(F.lit(1_772_352_000 + 9_000)))
     assert spark_rows(out) == spark_rows(batch)
+
+
+def test_late_split_routes_by_batch_watermark(spark):
+    from tidewater.plans.common import timed_readings
+    from tidewater.streaming.late_split import parquet_sink, start_late_split
+
+    rows = read_table(spark, data_dir("sf0.001"), "readings")
+    folder = land_in_chunks(rows, ["seq"], 4)
+    stream = timed_readings(stream_landed_table(spark, folder, SCHEMAS["readings"], 1))
+    on_dir, late_dir = tempfile.mkdtemp(prefix="on-"), tempfile.mkdtemp(prefix="late-")
+    q = start_late_split(
+        stream, "event_ms", 3000, lambda wm: F.col("event_ms") < wm,
+        parquet_sink(on_dir), parquet_sink(late_dir), tempfile.mkdtemp(prefix="ckpt-"), tempfile.mkdtemp(prefix="state-"),
+    )
+    q.awaitTermination()
+    assert q.exception() is None
+    on_time, late = spark.read.parquet(on_dir), spark.read.parquet(late_dir)
+    # Expected: the same rule with the maximum of the earlier chunks.
+    import numpy as np
+
+    pdf = timed_readings(rows).orderBy("seq").toPandas()
+    all_rows = rows.orderBy("seq").toPandas()
+    bounds = np.linspace(0, len(all_rows), 5).astype(int)
+    chunk_of = {seq: i for i in range(4) for seq in all_rows["seq"].iloc[bounds[i]:bounds[i + 1]]}
+    pdf["chunk"] = pdf["seq"].map(chunk_of)
+    best, expected_late = None, set()
+    for i in range(4):
+        part = pdf[pdf["chunk"] == i]
+        if best is not None:
+            expected_late |= set(part.loc[part["event_ms"] < best - 3001, "seq"])
+        top = part["event_ms"].max()
+        best = top if best is None else max(best, top)
+    assert expected_late
+    assert {r.seq for r in late.collect()} == expected_late
+    assert on_time.count() + late.count() == len(pdf)
