@@ -244,3 +244,17 @@ def test_late_split_routes_by_batch_watermark(spark):
     assert expected_late
     assert {r.seq for r in late.collect()} == expected_late
     assert on_time.count() + late.count() == len(pdf)
+
+
+def test_deadline_requests_stream_fire_like_batch(spark):
+    from tidewater.plans import timers
+
+    requests = read_table(spark, data_dir("sf0.001"), "timer_requests")
+    # A made-up request long after the last one moves the ingest clock past every deadline.
+    far = spark.createDataFrame([(9_999_999_999_999, "zz", "delete", 0, 4_102_444_800)],
+                                "request_id long, sensor_id string, action string, deadline_ms long, at long")
+    rows = requests.unionByName(far.withColumn("arrived_at", F.timestamp_seconds("at")).drop("at"))
+    stream = _stream(spark, "timer_requests", rows, 4, order=("arrived_at", "request_id"))
+    fired = run_to_end(jobs.deadline_requests(stream), "deadline_requests")
+    counts = fired.groupBy("sensor_id", "deadline_ms").agg(F.count(F.lit(1)).alias("fires"))
+    assert spark_rows(counts) == spark_rows(timers.deadline_cancel_alerts(requests))

@@ -19,7 +19,7 @@ from tidewater.plans.common import parsed_sensor_lines
 from tidewater.plans.feeds import WORDS, feed
 from tidewater.plans.kafka import POSITION, parse_sensor_records
 from tidewater.session import prepare_streaming
-from tidewater.streaming.stateful import CountWindow, DeadlineAlerts, FirstArrival, RunningTotal
+from tidewater.streaming.stateful import CountWindow, DeadlineAlerts, FirstArrival, RunningTotal, SetDeleteDeadlines
 
 
 def _event_time(df: DataFrame, seconds: str = "event_s") -> DataFrame:
@@ -225,3 +225,23 @@ def full_history_join(readings: DataFrame, tags: DataFrame) -> DataFrame:
     history join must; prefer the interval join for unbounded streams.
     """
     return readings.select("sensor_id", "seq", "ts").join(tags.select("sensor_id", "tag", "weight"), "sensor_id")
+
+
+def deadline_requests(requests: DataFrame, delay: str = "0 seconds") -> DataFrame:
+    """Firings of per-sensor deadlines under set and delete requests, on the ingest clock.
+
+    One row per firing (sensor_id, deadline_ms); count them per deadline for
+    fire counts. The ingest clock is ``arrived_at``, watermarked so pending
+    deadlines fire as arrival time passes them.
+    """
+    prepare_streaming(requests.sparkSession)
+    usable = requests.where(F.col("deadline_ms").isNotNull()).withWatermark("arrived_at", delay)
+    staged = usable.select(
+        "sensor_id", "deadline_ms", "action", "request_id", "arrived_at", F.unix_micros("arrived_at").alias("clock_us")
+    )
+    return staged.groupBy("sensor_id", "deadline_ms").transformWithStateInPandas(
+        SetDeleteDeadlines("clock_us", ["clock_us", "request_id"], "action", ["sensor_id", "deadline_ms"]),
+        "sensor_id string, deadline_ms long",
+        "Append",
+        "EventTime",
+    )

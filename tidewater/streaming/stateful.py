@@ -141,3 +141,60 @@ class DeadlineAlerts(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class SetDeleteDeadlines(StatefulProcessor):
+    """Per (key, deadline): apply set and delete requests on the ingest clock.
+
+    Keyed by (key, deadline). Requests are applied in arrival order; before
+    each one a pending deadline that is due fires. ``set`` makes the deadline
+    pending (or fires it at once when already due) and registers a timer;
+    ``delete`` cancels it and its timer. When the watermark of the ingest
+    clock passes a pending deadline, its timer fires it. Emits one row per
+    firing.
+    """
+
+    def __init__(self, clock_us: str, order: Sequence[str], action: str, key_cols: Sequence[str]):
+        self.clock_us, self.order, self.action, self.key_cols = clock_us, list(order), action, list(key_cols)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getValueState("pending", "pending boolean")
+
+    def _fired(self, key) -> pd.DataFrame:
+        return pd.DataFrame({self.key_cols[0]: [key[0]], self.key_cols[1]: [int(key[1])]})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, self.order)
+        deadline_us = int(key[1]) * 1000
+        pending = self.pending.exists() and self.pending.get()[0]
+        fires = 0
+        for action, clock in zip(pdf[self.action].tolist(), pdf[self.clock_us].tolist()):
+            if pending and deadline_us <= clock:
+                fires, pending = fires + 1, False
+            if action == "set":
+                if deadline_us <= clock:
+                    fires += 1
+                    pending = False
+                else:
+                    pending = True
+            elif action == "delete":
+                pending = False
+        if pending:
+            self.pending.update((True,))
+            self.handle.registerTimer(int(key[1]))
+        else:
+            if self.pending.exists():
+                for t in self.handle.listTimers():
+                    self.handle.deleteTimer(t)
+            self.pending.clear()
+        if fires:
+            yield pd.concat([self._fired(key)] * fires, ignore_index=True)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if self.pending.exists() and self.pending.get()[0]:
+            self.pending.clear()
+            yield self._fired(key)
+
+    def close(self) -> None:
+        pass
