@@ -258,3 +258,38 @@ def test_deadline_requests_stream_fire_like_batch(spark):
     fired = run_to_end(jobs.deadline_requests(stream), "deadline_requests")
     counts = fired.groupBy("sensor_id", "deadline_ms").agg(F.count(F.lit(1)).alias("fires"))
     assert spark_rows(counts) == spark_rows(timers.deadline_cancel_alerts(requests))
+
+
+def test_union_and_processing_time_windows_streams_count_every_row(spark):
+    lines = read_table(spark, data_dir("sf0.001"), "socket_lines")
+    records = read_table(spark, data_dir("sf0.001"), "kafka_records")
+    ls = _stream(spark, "socket_lines", lines, 2)
+    ks = _stream(spark, "kafka_records", records, 2, order=("kafka_ts", "topic", "partition", "offset"))
+    out = run_to_end(feeds.union_all_streams(ls, ks), "union_stream")
+    assert spark_rows(out) == spark_rows(feeds.union_all_streams(lines, records))
+    rows = read_table(spark, data_dir("sf0.001"), "readings")
+    live = run_to_end(jobs.processing_time_window_counts(_stream(spark, "readings", rows, 2)), "live_windows", "complete")
+    assert live.agg(F.sum("row_count")).first()[0] == rows.count()
+
+
+def test_bucketed_text_stream_archives_each_line_once(spark):
+    from tidewater.sinks.files import start_bucketed_text_stream
+
+    lines = read_table(spark, data_dir("sf0.001"), "socket_lines")
+    folder = tempfile.mkdtemp(prefix="landed-")
+    out, checkpoint = tempfile.mkdtemp(prefix="archive-"), tempfile.mkdtemp(prefix="ckpt-")
+    low, high = lines.agg(F.min("seq"), F.max("seq")).first()
+    half = lines.where(F.col("seq") < F.lit((low + high) // 2))
+    assert 0 < half.count() < lines.count()
+    land_in_chunks(half, ["seq"], 2, folder, 0)
+    for batch in (half, lines.subtract(half)):
+        if batch is not half:
+            land_in_chunks(batch, ["seq"], 2, folder, 10)
+        stream = feeds.hourly_archive_rows(stream_landed_table(spark, folder, SCHEMAS["socket_lines"], 1))
+        q = start_bucketed_text_stream(stream, out, checkpoint, max_records_per_file=64, available_now=True)
+        q.awaitTermination()
+        assert q.exception() is None
+    back = spark.read.option("lineSep", "\n").text(out).select("bucket", F.col("value").alias("line"))
+    assert Counter((r.bucket, r.line) for r in back.collect()) == Counter(
+        (r.bucket, r.line) for r in feeds.hourly_archive_rows(lines).collect()
+    )
