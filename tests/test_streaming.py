@@ -293,3 +293,14 @@ def test_bucketed_text_stream_archives_each_line_once(spark):
     assert Counter((r.bucket, r.line) for r in back.collect()) == Counter(
         (r.bucket, r.line) for r in feeds.hourly_archive_rows(lines).collect()
     )
+
+
+def test_full_history_join_stream_equals_batch(spark):
+    from tidewater.plans import joins
+
+    rows = read_table(spark, data_dir("sf0.001"), "readings")
+    tags = read_table(spark, data_dir("sf0.001"), "sensor_tags")
+    rs = _stream(spark, "readings", rows, 2)
+    ts = _stream(spark, "sensor_tags", tags, 2, order=("added_at", "sensor_id", "tag"))
+    out = run_to_end(jobs.full_history_join(rs, ts), "history_stream")
+    assert spark_rows(out) == spark_rows(joins.sensor_tag_history(rows, tags))
