@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,15 +35,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique path under the shared checkpoint folder for one run."""
-    root = checkpoint_root(spark)
-    base = root[len("file:"):] if root.startswith("file:") else root
-    if "://" not in root:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    import uuid
+    """A new path in a folder of its own under the shared checkpoint folder.
 
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    The folder is made in whatever file system the checkpoint folder lives in
+    and is deleted when the application ends; the returned path inside it
+    does not exist yet.
+    """
+    folder = f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target)
+    files.deleteOnExit(target)
+    return f"{folder}/data"
 
 
 _SHIPPED: set[str] = set()
@@ -62,7 +66,7 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(scratch_path(spark, "pyfiles"), "tidewater.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="tidewater-zip-"), "tidewater.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
