@@ -133,12 +133,13 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, threshold: float =
     equals), first_word (position of the window's first word) and n_words.
     Items with fewer than five words must occur as they are. Null, empty and
     blank texts match nothing. Repeated rows of a document or item give one
-    row. Columns other than the ids and texts are ignored. The benchmark may
+    row. Rows without an id
+    and other columns are ignored. The benchmark may
     be of any size: its items are sent to the tasks ``ITEMS_AT_ONCE`` at a
     time, with one pass over the documents for each such part.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    rows = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null").toLocalIterator()
+    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    rows = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null").toLocalIterator()
     schema = "doc_id long, item_id long, similarity double, first_word long, n_words long"
     found = docs.sparkSession.createDataFrame([], schema)
     while part := [tuple(r) for r in islice(rows, ITEMS_AT_ONCE)]:

@@ -130,7 +130,7 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = COSINE, sample
     (smallest vec_id reachable, itself included) and kept (it is that one).
     Vectors that are null, empty or zero, or hold a null or non-finite number,
     link with nothing; neither do vectors of different lengths. Repeated rows
-    of a vec_id count once. Other columns are ignored. Rotations are learned
+    of a vec_id count once. Rows without a vec_id and other columns are ignored. Rotations are learned
     from at most ``sample`` vectors; all vectors are indexed. No link is
     below the threshold; pairs that share no table key are missed.
     """
@@ -140,7 +140,7 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = COSINE, sample
             found = [_unit(x) for x in batch["embedding"]]
             yield pd.DataFrame({"vec_id": batch["vec_id"], "unit": [None if u is None else u.tobytes() for u in found]})
 
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where("vec_id is not null")
     vectors = keep(rows.mapInPandas(units, "vec_id long, unit binary").dropDuplicates(["vec_id"]), "vectors")
     usable = vectors.where("unit is not null")
     classes = keep(usable.groupBy("unit").agg(F.min("vec_id").alias("rep"), F.count("vec_id").alias("copies")), "vectors")

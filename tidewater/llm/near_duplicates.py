@@ -144,11 +144,11 @@ def near_duplicates(documents: DataFrame, threshold: float, part_shingles: int =
     doc_id reachable over links, itself included) and kept (it is that one).
     Words are runs without ASCII white space, A-Z lower-cased. A text with
     fewer than five words has one shingle; null, empty and blank texts have
-    none and link with nothing. Repeated rows of one doc_id count once. Other
-    columns are ignored. Two documents at the threshold are missed with
+    none and link with nothing. Repeated rows of one doc_id count once. Rows without
+    a doc_id and other columns are ignored. Two documents at the threshold are missed with
     probability ``MISSED``; what is linked is exact.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
     signed = keep(
         docs.mapInPandas(
             _signatures(bands_for(threshold)),

@@ -173,7 +173,10 @@ class Encoder:
         return np.frombuffer(b"".join([x[0] for x in found]), np.int32), "".join([x[1] for x in found])[1:]
 
 
-encoder = lru_cache(maxsize=2)(Encoder)
+@lru_cache(maxsize=2)
+def encoder(model: Pieces) -> Encoder:
+    """One encoder for all tasks of a Python process."""
+    return Encoder(model)
 
 
 def encode_and_decode(documents: DataFrame, model: Pieces) -> DataFrame:
@@ -195,8 +198,10 @@ def encode_and_decode(documents: DataFrame, model: Pieces) -> DataFrame:
                 found = [coder.round_trip(t) for t in texts]
                 yield pd.DataFrame({"doc_id": ids.array, "token_ids": [x[0] for x in found], "decoded": [x[1] for x in found]})
 
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInPandas(run, "doc_id long, token_ids array<int>, decoded string")
+    # As text, since null ids would turn the others into floating-point numbers.
+    docs = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("string"))
+    out = docs.mapInPandas(run, "doc_id string, token_ids array<int>, decoded string")
+    return out.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def default_model() -> Pieces:

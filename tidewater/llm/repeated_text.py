@@ -96,9 +96,10 @@ def repeated_text(documents: DataFrame, threshold: int = THRESHOLD, gram: int =
     taken from the UTF-8 bytes, never across documents, overlaps and the same
     document included, and are judged on the input. Null counts as empty.
     Repeated rows of one doc_id with one text don't count as repeats of each
-    other. Columns other than doc_id and text are ignored.
+    other. Rows without a doc_id and
+    columns other than doc_id and text are ignored.
     """
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
 
     def runs_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -97,7 +97,10 @@ class PieceCounter:
         return total, sum([n * known[w] for w, n in words.items()]) + unknown, unknown
 
 
-counter = lru_cache(maxsize=2)(PieceCounter)
+@lru_cache(maxsize=2)
+def counter(heads: tuple[str, ...], tails: tuple[str, ...]) -> PieceCounter:
+    """One counter for all tasks of a Python process."""
+    return PieceCounter(heads, tails)
 
 
 def count_pieces(documents: DataFrame, heads: tuple[str, ...], tails: tuple[str, ...]) -> DataFrame:
@@ -116,9 +119,10 @@ def count_pieces(documents: DataFrame, heads: tuple[str, ...], tails: tuple[str,
             out = pd.DataFrame(counts, columns=["n_words", "n_tokens", "n_unknown"], dtype="int64")
             yield out.assign(doc_id=batch["doc_id"].array)
 
-    docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    out = docs.mapInPandas(run, "n_words long, n_tokens long, n_unknown long, doc_id long")
-    return out.select("doc_id", "n_words", "n_tokens", "n_unknown")
+    # As text, since null ids would turn the others into floating-point numbers.
+    docs = documents.select(F.col("doc_id").cast("string"), F.col("text").cast("string"))
+    out = docs.mapInPandas(run, "n_words long, n_tokens long, n_unknown long, doc_id string")
+    return out.select(F.col("doc_id").cast("long"), "n_words", "n_tokens", "n_unknown")
 
 
 def document_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
