@@ -105,7 +105,7 @@ def _links(threshold: float):
         at = np.flatnonzero(shared[column])
         column, owner = (np.cumsum(shared) - 1)[column[at]], owner[at]
         common = np.zeros((n, n), np.float32)
-        step = max(64, (1 << 24) // n)
+        step = max(1, min(int(shared.sum()), (1 << 22) // n))
         cuts = np.searchsorted(column, np.arange(0, shared.sum() + step, step))
         for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             has = np.zeros((n, step), np.float32)
