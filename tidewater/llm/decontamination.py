@@ -4,8 +4,9 @@ A document is read through windows as long as each benchmark item. A window's
 SimHash fingerprint goes to a multi-index Hamming search: fingerprints within
 the radius differ in at most two bits in one of eight bytes, so tables of the
 near values of every byte return all of them. The exact similarity of the
-weighted shingles decides. A window without any shingle of the benchmark has
-similarity zero, so only windows around shared shingles are fingerprinted.
+weighted shingles decides. No window is more similar to an item than the share
+of its shingles that the benchmark has at all, so only windows with enough of
+those are fingerprinted.
 """
 
 from __future__ import annotations
@@ -71,14 +72,16 @@ class ItemIndex:
 
     def search(self, shingles: np.ndarray, hits: np.ndarray, k: int, threshold: float) -> Iterator[tuple[int, float, int, int]]:
         """Item, similarity, first word and length of the windows of one text that reach the threshold."""
+        seen = np.zeros(len(shingles) + 1, np.int64)
+        seen[hits + 1] = 1
+        seen = np.cumsum(seen)
         for (size, length), found in self.classes.items():
             if size != k:
                 continue
             count = min(length - k + 1, len(shingles))
-            marks = np.zeros(len(shingles) - count + 2, np.int32)
-            np.add.at(marks, np.maximum(hits - count + 1, 0), 1)
-            np.add.at(marks, np.minimum(hits, len(marks) - 2) + 1, -1)
-            starts = np.flatnonzero(np.cumsum(marks[:-1]))
+            starts = np.flatnonzero(seen[count:] - seen[:-count] >= threshold * count)
+            if not len(starts):
+                continue
             gaps = np.flatnonzero(np.diff(starts) > count) + 1
             prints, near = self.tables[size, length]
             for run in np.split(starts, gaps):
