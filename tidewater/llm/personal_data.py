@@ -78,7 +78,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = documents.select(
-        F.col("doc_id").cast("long"), all_matches(text, PATTERNS, HOLDS).alias("base"), all_matches(text, INTRODUCED, {}).alias("more")
+        F.col("doc_id").cast("long"), all_matches(text, PATTERNS, HOLDS, "[0-9@]").alias("base"), all_matches(text, INTRODUCED, {}, "[0-9@]").alias("more")
     )
     found = keep(found, "personal-data")
     value = F.regexp_extract("x.value", r"^\S+\s+([\s\S]*)$", 1)
@@ -110,6 +110,7 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     text = F.col("text")
     for kind, pattern in PATTERNS.items():
         text = masked(text, pattern, f"[{kind}]", HOLDS.get(kind, lambda v: v.isNotNull()))
+    text = F.when(F.col("text").rlike("[0-9@]"), text).otherwise(F.col("text"))
     rest = F.aggregate(F.coalesce("_values", F.array().cast("array<string>")), F.col("text"), lambda t, v: F.replace(t, v, F.lit("[id]")))
     return documents.withColumn("text", text).join(disclosed, "doc_id", "left").withColumn("text", rest).select(documents.columns)
 

@@ -58,7 +58,7 @@ def find_secrets(documents: DataFrame, repository: Column, owner: Column) -> Dat
         F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
         F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
         all_matches(text, KINDS, holds).alias("base"),
-        all_matches(text, UNNAMED, {"unnamed": _looks_random}).alias("more"),
+        all_matches(text, UNNAMED, {"unnamed": _looks_random}, "[0-9]").alias("more"),
     )
     hashed = lambda spans: F.transform(
         spans, lambda x: F.struct(x["kind"], x["start"], x["end"], F.sha2(_value(x), 256).alias("value_hash"))

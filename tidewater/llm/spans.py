@@ -40,14 +40,21 @@ def masked(text: Column, pattern: str, mask: str, holds: Callable[[Column], Colu
     return F.when(text.rlike(pattern), F.array_join(F.transform(pairs, part), "")).otherwise(text)
 
 
-def all_matches(text: Column, patterns: Mapping[str, str], holds: Mapping[str, Callable[[Column], Column]]) -> Column:
-    """Matches of every kind in one array; ``holds`` has a test of the matched text for some kinds."""
+def all_matches(
+    text: Column, patterns: Mapping[str, str], holds: Mapping[str, Callable[[Column], Column]], needs: str = ""
+) -> Column:
+    """Matches of every kind in one array; ``holds`` has a test of the matched text for some kinds.
+
+    ``needs`` is a cheap expression that every text with a match fits; others
+    are searched no further.
+    """
 
     def some(kind: str) -> Column:
         found = matches(text, kind, patterns[kind])
         return F.filter(found, lambda x: holds[kind](x["value"])) if kind in holds else found
 
-    return F.concat(*[some(kind) for kind in patterns])
+    found = F.concat(*[some(kind) for kind in patterns])
+    return F.when(text.rlike(needs), found).otherwise(F.array().cast(f"array<{SPAN}>")) if needs else found
 
 
 def listed(spans: Column, kinds: list[str]) -> Column:
