@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)

@@ -28,7 +28,7 @@ from tidewater.llm.hashing import chunks
 from tidewater.llm.store import read
 
 SPACE = "▁"
-KEPT_UNITS = 400_000
+KEPT_UNITS = 150_000
 
 
 @dataclass(frozen=True)
@@ -96,7 +96,7 @@ class Encoder:
         """Whether the merges leave a border between two neighbouring pieces."""
         found = self.pairs.get((left, right))
         if found is None:
-            if len(self.pairs) > 4 * KEPT_UNITS:
+            if len(self.pairs) > KEPT_UNITS:
                 self.pairs.clear()
             found = self.pairs[left, right] = self._border_stays(left, right)
         return found

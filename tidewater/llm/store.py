@@ -7,8 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.session import scratch_path
 
 
+ROWS_TO_PYTHON = 1_000
+
+
 def read(spark: SparkSession, base_dir: str, name: str, *columns: str) -> DataFrame:
-    """The named columns of a landed table."""
+    """The named columns of a landed table.
+
+    Texts are long, so this has the session send fewer rows to Python at once.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_TO_PYTHON)
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
 

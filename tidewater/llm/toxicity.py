@@ -21,7 +21,7 @@ from tidewater.llm.store import read
 
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6)
-TRAINING_ROWS = 12_000
+TRAINING_ROWS = 8_000
 FEATURES = 512
 FOLDS = 3
 
@@ -84,7 +84,9 @@ def fit_chain(found: Sequence[np.ndarray], labels: pd.DataFrame, folds: np.ndarr
     for name in labels:
         known = labels[name].notna().to_numpy()
         y = labels[name].fillna(0).to_numpy(float)
-        with_label = [np.bincount(np.concatenate([np.zeros(0, np.int64), *(found[i] for i in np.flatnonzero(known & (y == c)))]).astype(np.int64), minlength=BUCKETS) for c in (0, 1)]
+        with_label = np.zeros((2, BUCKETS))
+        for i in np.flatnonzero(known):
+            with_label[int(y[i]), found[i]] += 1
         share = [(n + 0.5) / ((known & (y == c)).sum() + 1) for c, n in enumerate(with_label)]
         # Features whose share differs most between the classes, measured in standard errors.
         pooled = (with_label[0] + with_label[1] + 1) / (known.sum() + 2)

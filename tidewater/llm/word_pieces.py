@@ -21,7 +21,7 @@ from tidewater.llm.pieces import SPACE, default_model
 from tidewater.llm.store import read
 
 START, INSIDE = 0, 1
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 
 
 class PieceCounter:
