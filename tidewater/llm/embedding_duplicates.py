@@ -88,6 +88,8 @@ def _compare(cosine: float):
         p, q, table = group["p"].iat[0], group["q"].iat[0], group["tbl"].iat[0]
         a = group[group["part"] == p]
         b = group[group["part"] == q]
+        if a.empty or b.empty:
+            return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
         vectors = [np.frombuffer(b"".join(x["unit"]), np.float64).reshape(len(x), -1) for x in (a, b)]
         keys = [np.frombuffer(b"".join(x["keys"]), np.int32).reshape(len(x), -1) for x in (a, b)]
         near = vectors[0] @ vectors[1].T >= cosine
