@@ -304,3 +304,36 @@ def test_full_history_join_stream_equals_batch(spark):
     ts = _stream(spark, "sensor_tags", tags, 2, order=("added_at", "sensor_id", "tag"))
     out = run_to_end(jobs.full_history_join(rs, ts), "history_stream")
     assert spark_rows(out) == spark_rows(joins.sensor_tag_history(rows, tags))
+
+
+def test_lagging_kafka_partition_loses_no_record(spark):
+    # Made-up records: partition 1 is two hours behind partition 0, and one run is read again.
+    def record(partition, offset, seconds):
+        return ("sensor-raw", partition, offset, seconds, None, bytearray(f"s{partition},{offset},1", "utf-8"))
+
+    rows = [record(0, i, 1_772_360_000 + i) for i in range(6)] + [record(1, i, 1_772_352_000 + i) for i in range(6)]
+    rows += [record(0, i, 1_772_360_000 + i) for i in range(3)]
+    df = spark.createDataFrame(
+        [(i, *r) for i, r in enumerate(rows)], "n long, topic string, partition int, offset long, s long, key binary, value binary"
+    ).withColumn("kafka_ts", F.timestamp_seconds("s"))
+    folder = land_in_chunks(df.select("n", "topic", "partition", "offset", "kafka_ts", "key", "value"), ["n"], 5)
+    stream = spark.readStream.schema(spark.read.parquet(folder).schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    out = run_to_end(jobs.kafka_ingest(stream), "lagging_partition")
+    assert sorted((r["partition"], r["offset"]) for r in out.collect()) == [(p, o) for p in (0, 1) for o in range(6)]
+
+
+def test_late_readings_alert_once_and_late_copies_are_dropped(spark):
+    # Made-up readings: the second batch moves the clock on by hours, the third brings a late reading and a copy.
+    start = 1_772_352_000
+    rows = [(0, 10, start), (1, 11, start + 9000), (2, 12, start + 60), (3, 10, start), (4, 13, start + 20_000), (5, 14, start + 30_000)]
+    df = spark.createDataFrame(rows, "seq long, reading_id long, s long").select(
+        "seq", "reading_id", F.lit("s1").alias("sensor_id"), F.col("s").cast("string").alias("ts"), F.lit(1).alias("vc"),
+        F.timestamp_seconds(F.lit(start) + F.col("seq") * 9000).alias("arrived_at"),
+    )
+    folder = land_in_chunks(df, ["seq"], 6)
+    stream = lambda: spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    alerts = run_to_end(jobs.deadline_alerts(stream()), "late_alerts")
+    due = [start, start + 60, start + 9000, start + 20_000]
+    assert sorted(r["deadline_ms"] for r in alerts.collect()) == [1000 * s + 5000 for s in due]
+    firsts = run_to_end(jobs.first_arrivals(stream()), "late_copies")
+    assert sorted(r["seq"] for r in firsts.collect()) == [0, 1, 2, 4, 5]

@@ -21,7 +21,7 @@ def _c(col: Column | str) -> Column:
 def representable_seconds(seconds: Column | str) -> Column:
     """The seconds value when Spark can hold it as a timestamp, else null."""
     s = _c(seconds)
-    return F.when(F.abs(s) <= F.lit(MAX_TIMESTAMP_SECONDS), s)
+    return F.when(s.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS), s)
 
 
 def epoch_ms_from_seconds(seconds: Column | str) -> Column:

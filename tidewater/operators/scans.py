@@ -86,12 +86,11 @@ def running_max_before(
     """
     buckets = buckets or plan_buckets(df, order_value, rows_per_bucket)
     temps = {name: f"_tw_v{i}" for i, name in enumerate(values)}
-    # One shuffle by bucket feeds both the summary and the in-bucket window,
-    # so the input is computed once and the exchange is reused.
+    # The summary comes from the rows as they lie: a task sends one row per
+    # bucket, and only the in-bucket window shuffles the rows themselves.
     staged = (
         df.withColumn(_BUCKET, buckets.of(order_value))
         .withColumns({temps[name]: (F.col(v) if isinstance(v, str) else v) for name, v in values.items()})
-        .repartition(_BUCKET)
     )
     summary = staged.groupBy(_BUCKET).agg(*[F.max(t).alias(t) for t in temps.values()])
     # At most MAX_BUCKETS rows, so a single ordered window over it is cheap.
@@ -150,7 +149,6 @@ def keyed_running_sums(
         .withColumns(
             {temps[name]: F.coalesce((F.col(v) if isinstance(v, str) else v).cast("long"), F.lit(0)) for name, v in sums.items()}
         )
-        .repartition(*keys, _BUCKET)
     )
     summary = staged.where(F.col("_tw_hot")).groupBy(*keys, _BUCKET).agg(*[F.sum(t).alias(t) for t in temps.values()])
     earlier_buckets = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

@@ -73,7 +73,6 @@ def words_top_n_per_window(lines: DataFrame, size_s: int = 10, n: int = 2) -> Da
     ranked = most_frequent(counts, ["_ws"], "word", "count", n, "rank")
     return ranked.select(
         F.timestamp_micros("_ws").alias("window_start"),
-        F.timestamp_micros(F.col("_ws") + F.lit(size_s * 1_000_000)).alias("window_end"),
         "rank",
         "word",
         "count",
@@ -142,7 +141,7 @@ FROM ({_FILE_TOKENS})"""
 WINDOW_TOP_WORDS_SQL = f"""
 WITH c AS (SELECT (epoch_us(arrived_at) // 10000000) * 10 AS ws, token, count(*) AS cnt
            FROM ({_FEED_TOKENS}) GROUP BY ALL)
-SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 10) AS window_end,
+SELECT to_timestamp(ws) AS window_start,
        CAST(row_number() OVER (PARTITION BY ws ORDER BY cnt DESC, token) AS INTEGER) AS "rank",
        token AS word, cnt AS "count"
 FROM c QUALIFY "rank" <= 2"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,46 +48,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{folder}/data"
 
 
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make ``tidewater`` importable in Python workers, once per application.
-
-    Stateful processors run in Python workers, which import their classes by
-    module name. A cluster usually installs the package on every node; this
-    zips the package into the shared checkpoint folder and adds it with
-    ``addPyFile`` so a plain session works too.
-    """
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="tidewater-zip-"), "tidewater.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
-
-
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def prepare_streaming(spark: SparkSession) -> SparkSession:
     """Session settings for the streaming jobs.
 
-    Stateful processors need the RocksDB state store. The provider is fixed
+    Stateful processors run in Python workers, so the package must be
+    installed, or on PYTHONPATH, on every node. They need the RocksDB state store. The provider is fixed
     per checkpoint, so it is only set when the session has not chosen one.
     """
     prepare(spark)
     current = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    ship_package(spark)
     return spark

@@ -8,13 +8,16 @@ from pyspark.sql.types import StructType
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line (``value``) of the text files under ``path``, with the file path."""
-    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_path"))
+    """One row per line (``value``) of the text files under ``path``, with the file path.
+
+    Only a line feed ends a line; carriage returns stay in it.
+    """
+    return spark.read.text(path, lineSep="\n").select("value", F.col("_metadata.file_path").alias("file_path"))
 
 
 def stream_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of text files as they land under ``path``; each file is read once."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)

@@ -20,7 +20,7 @@ def landed_file_lines(
     spark: SparkSession,
     landing_dir: str,
     path_root: str | None = None,
-    glob: str = "*.txt",
+    glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream of (path, line_no, line, modified_at) for files landing under ``landing_dir``.
@@ -33,9 +33,10 @@ def landed_file_lines(
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
         .option("latestFirst", "false")
     )
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing_dir).select(

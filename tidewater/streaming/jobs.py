@@ -19,7 +19,7 @@ from tidewater.plans.common import parsed_sensor_lines
 from tidewater.plans.feeds import WORDS, feed
 from tidewater.plans.kafka import POSITION, parse_sensor_records
 from tidewater.session import prepare_streaming
-from tidewater.streaming.stateful import CountWindow, DeadlineAlerts, FirstArrival, RunningTotal, SetDeleteDeadlines
+from tidewater.streaming.stateful import CountWindow, DeadlineAlerts, FirstArrival, NewOffsets, RunningTotal, SetDeleteDeadlines
 
 
 def _event_time(df: DataFrame, seconds: str = "event_s") -> DataFrame:
@@ -82,22 +82,19 @@ def running_level_sums(readings: DataFrame) -> DataFrame:
     )
 
 
-def first_arrivals(readings: DataFrame, remember_ms: int = 3_600_000) -> DataFrame:
+def first_arrivals(readings: DataFrame) -> DataFrame:
     """Readings with re-deliveries dropped: the first arrival per reading_id.
 
-    Ids are remembered for ``remember_ms`` of arrival time, long enough to
-    cover re-deliveries after a reconnect; state survives restarts. The
-    watermark on ``arrived_at`` waits as long, so no arrival is dropped as
-    late.
+    Ids are remembered for good, also over restarts, so a re-delivery is
+    dropped however late it comes.
     """
     prepare_streaming(readings.sparkSession)
     columns = ["seq", "reading_id", "sensor_id", "ts", "vc", "arrived_at"]
-    watermarked = readings.select(*columns).withWatermark("arrived_at", f"{remember_ms // 1000} seconds")
-    return watermarked.groupBy("reading_id").transformWithStateInPandas(
-        FirstArrival("seq", "arrived_at", columns, remember_ms),
+    return readings.select(*columns).groupBy("reading_id").transformWithStateInPandas(
+        FirstArrival("seq", columns),
         "seq long, reading_id long, sensor_id string, ts string, vc int, arrived_at timestamp",
         "Append",
-        "EventTime",
+        "None",
     )
 
 
@@ -115,10 +112,15 @@ def count_windows(readings: DataFrame, size: int = 5, slide: int = 2) -> DataFra
 
 
 def deadline_alerts(readings: DataFrame, after_ms: int = 5000, delay: str = "3 seconds") -> DataFrame:
-    """Per sensor, one alert per distinct deadline ``event time + after_ms`` once the watermark passes it."""
+    """Per sensor, one alert per distinct deadline ``event time + after_ms`` once the watermark passes it.
+
+    A reading behind the watermark still registers its deadline, which then
+    fires at once unless it has fired before.
+    """
     prepare_streaming(readings.sparkSession)
     timed = _event_time(with_event_time(readings, "ts")).withWatermark("event_time", delay)
-    registrations = timed.select("sensor_id", "event_time", (F.col("event_ms") + F.lit(after_ms)).alias("deadline_ms"))
+    # Without the event time Spark doesn't drop late readings here.
+    registrations = timed.select("sensor_id", (F.col("event_ms") + F.lit(after_ms)).alias("deadline_ms"))
     return registrations.groupBy("sensor_id").transformWithStateInPandas(
         DeadlineAlerts("deadline_ms", "sensor_id", "deadline_ms"),
         "sensor_id string, deadline_ms long",
@@ -127,13 +129,16 @@ def deadline_alerts(readings: DataFrame, after_ms: int = 5000, delay: str = "3 s
     )
 
 
-def kafka_ingest(records: DataFrame, replay_horizon: str = "10 minutes") -> DataFrame:
+def kafka_ingest(records: DataFrame) -> DataFrame:
     """Parsed Kafka records with replays dropped (``ok`` and ``reason`` kept for quarantine).
 
-    A replay repeats a record's position within ``replay_horizon`` of broker
-    time; positions are remembered that long.
+    Offsets increase within a topic partition, so the highest one read tells
+    replays from new records, however far partitions are apart in time.
     """
-    unique = records.withWatermark("kafka_ts", replay_horizon).dropDuplicatesWithinWatermark(POSITION)
+    prepare_streaming(records.sparkSession)
+    columns = records.select(*POSITION, "kafka_ts", "key", "value")
+    schema = "topic string, partition int, offset long, kafka_ts timestamp, key binary, value binary"
+    unique = columns.groupBy("topic", "partition").transformWithStateInPandas(NewOffsets("offset"), schema, "Append", "None")
     return parse_sensor_records(unique)
 
 
@@ -194,7 +199,8 @@ def ingest_sessions(readings: DataFrame, gap: str = "5 seconds", delay: str = "5
 
 def processing_time_window_counts(readings: DataFrame, size_s: int = 10) -> DataFrame:
     """Per sensor, windows on the job's wall clock; run in update mode."""
-    stamped = readings.withColumn("processed_at", F.current_timestamp())
+    # The watermark lets windows of the past leave the state.
+    stamped = readings.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", f"{size_s} seconds")
     grouped = stamped.groupBy("sensor_id", F.window("processed_at", f"{size_s} seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("vc").alias("vc_sum")
     )

@@ -22,11 +22,10 @@ Sink = Callable[[DataFrame, int], None]
 
 
 def _watermark_before(spark, state_dir: str, batch_id: int, delay_ms: int) -> int | None:
-    try:
-        state = spark.read.parquet(state_dir)
-    except Exception:
-        return None
-    row = state.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_event_ms")).first()
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(state_dir)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return None  # nothing read so far
+    row = spark.read.schema("batch_id long, max_event_ms long").parquet(state_dir).where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_event_ms")).first()
     return None if row[0] is None else int(row[0]) - delay_ms - 1
 
 
@@ -49,6 +48,7 @@ def start_late_split(
 
     def split(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist()  # both outputs and the new maximum read it
         wm = _watermark_before(spark, state_dir, batch_id, delay_ms)
         mark = F.lit(wm).cast("long")
         flagged = batch.withColumn("_tw_late", F.coalesce(is_late(mark), F.lit(False))).withColumn("watermark_ms", mark)
@@ -62,6 +62,7 @@ def start_late_split(
             spark.createDataFrame([(batch_id, int(carried))], "batch_id long, max_event_ms long").write.mode(
                 "overwrite"
             ).parquet(f"{state_dir.rstrip('/')}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(split).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(**trigger) if trigger else writer.trigger(availableNow=True)

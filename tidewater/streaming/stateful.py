@@ -50,34 +50,45 @@ class RunningTotal(StatefulProcessor):
 
 
 class FirstArrival(StatefulProcessor):
-    """One row per key: the first arrival (smallest ``order``).
+    """One row per key, the first arrival (smallest ``order``); the key is remembered for good."""
 
-    The key is remembered until the event-time watermark passes its first
-    arrival time plus ``remember_ms``; a timer then clears the state, so
-    state stays bounded while later re-deliveries within that span are
-    still dropped, also after a restart.
-    """
-
-    def __init__(self, order: str, time_col: str, columns: Sequence[str], remember_ms: int):
-        self.order, self.time_col, self.columns, self.remember_ms = order, time_col, list(columns), remember_ms
+    def __init__(self, order: str, columns: Sequence[str]):
+        self.order, self.columns = order, list(columns)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
         self.seen = handle.getValueState("seen", "seen boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, [self.order])
         if self.seen.exists():
             return
         self.seen.update((True,))
-        first = pdf.head(1)
-        arrived_ms = int(pd.Timestamp(first[self.time_col].iloc[0]).value // 1_000_000)
-        self.handle.registerTimer(arrived_ms + self.remember_ms)
-        yield first[self.columns]
+        # One candidate per frame, so a key with very many copies is never held whole.
+        firsts = pd.concat([pdf.nsmallest(1, self.order) for pdf in rows])
+        yield firsts.nsmallest(1, self.order)[self.columns]
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.seen.clear()
-        return iter(())
+    def close(self) -> None:
+        pass
+
+
+class NewOffsets(StatefulProcessor):
+    """Rows whose offset is above every offset of earlier micro-batches, each offset once."""
+
+    def __init__(self, offset: str):
+        self.offset = offset
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.highest = handle.getValueState("highest", "offset long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        before = self.highest.get()[0] if self.highest.exists() else -1
+        seen = np.zeros(0, "int64")
+        for pdf in rows:
+            new = pdf[(pdf[self.offset] > before) & ~pdf[self.offset].isin(seen)].drop_duplicates(self.offset)
+            if len(new):
+                seen = np.concatenate([seen, new[self.offset].to_numpy("int64")])
+                yield new
+        if len(seen):
+            self.highest.update((int(seen.max()),))
 
     def close(self) -> None:
         pass
@@ -120,7 +131,8 @@ class DeadlineAlerts(StatefulProcessor):
     A live engine fires a timer once its watermark, ``max - delay - 1``,
     reaches it; Spark's watermark is ``max - delay``, so the timer is set one
     millisecond later to fire at the same input. Equal deadlines of a key
-    merge into one timer.
+    merge into one timer, and fired ones are remembered, so that a late
+    reading neither loses its alert nor repeats one.
     """
 
     def __init__(self, deadline: str, key_col: str, out: str):
@@ -128,15 +140,18 @@ class DeadlineAlerts(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
+        self.fired = handle.getMapState("fired", "deadline long", "fired boolean")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         for pdf in rows:
             for d in pd.unique(pdf[self.deadline]):
-                self.handle.registerTimer(int(d) + 1)
+                if not self.fired.containsKey((int(d),)):
+                    self.handle.registerTimer(int(d) + 1)
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         fired = expiredTimerInfo.getExpiryTimeInMs() - 1
+        self.fired.updateValue((fired,), (True,))
         yield pd.DataFrame({self.key_col: [key[0]], self.out: [fired]})
 
     def close(self) -> None:
