@@ -42,6 +42,26 @@ def map_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.D
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
 
 
+def map_whole_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Like ``map_groups``, but ``fn`` gets many groups at once, each of them whole."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            if batch.empty:
+                continue
+            if held and not (held[-1][keys].iloc[-1] == batch[keys].iloc[-1]).all():
+                # The last group of this batch began in it; all before are complete.
+                open_rows = (batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy()
+                yield fn(pd.concat([*held, batch[~open_rows]], ignore_index=True))
+                held, batch = [], batch[open_rows]
+            held.append(batch)
+        if held:
+            yield fn(pd.concat(held, ignore_index=True))
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
+
+
 def forest(edges: DataFrame) -> DataFrame:
     """Replace the edges of each task by a star for each of its components."""
 

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.groups import map_groups
+from tidewater.llm.groups import map_whole_groups
 from tidewater.llm.hashing import chunks, mix, prefix_sums, range_hashes
 from tidewater.llm.store import keep, read
 
@@ -141,14 +141,19 @@ def repeated_text(documents: DataFrame, threshold: int = THRESHOLD, gram: int =
         return range_hashes(sums, at, at + threshold)
 
     def last_pass(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("run")
-        found = [windows(d) for d in group["data"]]
-        _, at, seen = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        marks = np.split(seen[at] > 1, np.cumsum([len(f) for f in found])[:-1])
+        # Equal windows have equal digits, so many digits can be counted together.
+        group = group.drop_duplicates(["digit", "run"])
+        sizes = group["data"].map(len).to_numpy()
+        counts = sizes - threshold + 1
+        shift = np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts)
+        first = np.repeat(shift, counts) + np.arange(counts.sum())
+        hashes = range_hashes(prefix_sums(np.frombuffer(b"".join(group["data"]), np.uint8)), first, first + threshold)
+        _, at, seen = np.unique(hashes, return_inverse=True, return_counts=True)
+        marks = np.split(seen[at] > 1, np.cumsum(counts)[:-1])
         out = group[["digit", "run"]].assign(covered=[_intervals(m, threshold) for m in marks])
         return out[(group["copies"] == 1) & (out["covered"] != b"")]
 
-    few = map_groups(passages.where(F.col("texts") <= runs_at_once), ["digit"], last_pass, "digit long, run long, covered binary")
+    few = map_whole_groups(passages.where(F.col("texts") <= runs_at_once), ["digit"], last_pass, "digit long, run long, covered binary")
 
     # A digit with very many different runs is not gathered: its windows are counted one by one.
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
