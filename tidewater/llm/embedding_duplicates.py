@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.groups import connected_components, map_groups
+from tidewater.llm.groups import connected_components, map_whole_groups
 from tidewater.llm.store import keep, read
 
 COSINE = 0.9
@@ -81,46 +81,49 @@ def _entries(rotations: dict[int, np.ndarray]):
     return run
 
 
+def _stars(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the smallest one that the edges (i, j) connect it with."""
+    label = np.arange(n)
+    while True:
+        low = label.copy()
+        np.minimum.at(low, i, label[j])
+        np.minimum.at(low, j, label[i])
+        low = low[low]
+        if (low == label).all():
+            return label
+        label = low
+
+
 def _compare(cosine: float):
-    """Links within a part, or between two parts, of a bucket."""
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        p, q, table = group["p"].iat[0], group["q"].iat[0], group["tbl"].iat[0]
-        a = group[group["part"] == p]
-        b = group[group["part"] == q]
-        if a.empty or b.empty:
-            return pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
-        vectors = [np.frombuffer(b"".join(x["unit"]), np.float64).reshape(len(x), -1) for x in (a, b)]
-        keys = [np.frombuffer(b"".join(x["keys"]), np.int32).reshape(len(x), -1) for x in (a, b)]
-        near = vectors[0] @ vectors[1].T >= cosine
-        if p == q:
-            near = np.triu(near, 1)
-        i, j = np.nonzero(near)
-        # A pair counts in the first table that brings it together.
-        first = (keys[0][i, :table] != keys[1][j, :table]).all(axis=1)
-        i, j = i[first], j[first]
-        ids = a["vec_id"].to_numpy(), b["vec_id"].to_numpy()
-        weight = a["copies"].to_numpy(), b["copies"].to_numpy()
-        links = pd.concat([
-            pd.DataFrame({"a": ids[0], "n": np.bincount(i, weight[1][j], len(a))}),
-            pd.DataFrame({"a": ids[1], "n": np.bincount(j, weight[0][i], len(b))}),
-        ]).groupby("a", as_index=False)["n"].sum()
-        links = links[links["n"] > 0].assign(b=-1)
-        ends = np.concatenate([ids[0], ids[1]])
-        root: dict[int, int] = {x: x for x in ends.tolist()}
-
-        def find(x: int) -> int:
-            while root[x] != x:
-                root[x] = x = root[root[x]]
-            return x
-
-        joins = []
-        for x, y in zip(ids[0][i].tolist(), ids[1][j].tolist(), strict=True):
-            x, y = find(x), find(y)
-            if x != y:
-                root[max(x, y)] = min(x, y)
-                joins.append((x, y, 0))
-        return pd.concat([links, pd.DataFrame(joins, columns=["a", "b", "n"])])[["a", "b", "n"]].astype("int64")
+    """Links within a part, or between two parts, of each of many buckets: (a, -1, number) and (a, b, 0)."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        bucket = rows[["dims", "tbl", "key", "p", "q"]].to_numpy()
+        edges = np.flatnonzero((bucket[1:] != bucket[:-1]).any(axis=1)) + 1
+        part, unit, keys = rows["part"].to_numpy(), rows["unit"].to_numpy(), rows["keys"].to_numpy()
+        left, right = [np.zeros(0, int)], [np.zeros(0, int)]
+        for start, end in zip([0, *edges], [*edges, len(rows)], strict=True):
+            _, table, _, p, q = bucket[start]
+            vectors = np.frombuffer(b"".join(unit[start:end]), np.float64).reshape(end - start, -1)
+            if p == q:
+                i, j = np.nonzero(np.triu(vectors @ vectors.T >= cosine, 1))
+            else:
+                a, b = np.flatnonzero(part[start:end] == p), np.flatnonzero(part[start:end] == q)
+                i, j = np.nonzero(vectors[a] @ vectors[b].T >= cosine)
+                i, j = a[i], b[j]
+            if len(i):
+                # A pair counts in the first table that brings it together.
+                earlier = np.frombuffer(b"".join(keys[start:end]), np.int32).reshape(end - start, -1)[:, :table]
+                first = np.ones(len(i), bool)
+                for column in earlier.T:
+                    first &= column[i] != column[j]
+                left.append(i[first] + start)
+                right.append(j[first] + start)
+        i, j = np.concatenate(left), np.concatenate(right)
+        ids, copies, n = rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), len(rows)
+        links = pd.DataFrame({"a": ids, "b": -1, "n": np.bincount(i, copies[j], n) + np.bincount(j, copies[i], n)})
+        joins = pd.DataFrame({"a": ids, "b": ids[_stars(n, i, j)], "n": 0})
+        return pd.concat([links[links["n"] > 0], joins[joins["a"] != joins["b"]]]).astype("int64")
 
     return run
 
@@ -163,9 +166,9 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = COSINE, sample
         .withColumns({"p": F.least("part", "other"), "q": F.greatest("part", "other")})
         .drop("n", "parts", "other")
     )
-    found = keep(map_groups(dealt, [*bucket, "p", "q"], _compare(cosine), "a long, b long, n long"), "vector-links")
-    links = found.where("b < 0").groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("links"))
-    components = connected_components(found.where("b >= 0").select("a", "b")).select(F.col("node").alias("rep"), "component")
+    found = keep(map_whole_groups(dealt, [*bucket, "p", "q"], _compare(cosine), "a long, b long, n long"), "vector-links")
+    links = found.where("n > 0").groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("links"))
+    components = connected_components(found.where("n = 0").select("a", "b")).select(F.col("node").alias("rep"), "component")
     member = vectors.join(classes, "unit", "left").select("vec_id", "rep", "copies")
     component = F.coalesce("component", "rep", "vec_id")
     return member.join(links, "rep", "left").join(components, "rep", "left").select(
