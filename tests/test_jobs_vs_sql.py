@@ -50,6 +50,10 @@ CASES = [
     (feeds.sensor_line_quarantine_job, feeds.SENSOR_LINE_QUARANTINE_SQL),
     (kafka.kafka_sensor_quarantine_job, kafka.KAFKA_SENSOR_QUARANTINE_SQL),
     (windows.dynamic_gap_rejects_job, windows.DYNAMIC_GAP_REJECTS_SQL),
+    (feeds.short_sensor_line_quarantine_job, feeds.SHORT_SENSOR_LINES_SQL),
+    (feeds.sender_line_quarantine_job, feeds.SHORT_SENDER_LINES_SQL),
+    (feeds.number_line_quarantine_job, feeds.BAD_NUMBER_LINES_SQL),
+    (feeds.feed_line_quarantine_job, feeds.REJECTED_FEED_LINES_SQL),
     (feeds.socket_feed_router_job, feeds.FEED_ROUTER_SQL),
     (feeds.sensor_route_side_outputs_job, feeds.ROUTED_SENDER_LINES_SQL),
     (feeds.number_parity_partition_job, feeds.NUMBER_PARITY_SQL),

@@ -13,10 +13,19 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import comma_fields, field, is_valid_utf8, decode_utf8
 from tidewater.functions.time import format_utc
-from tidewater.operators.lines import parse_number_line, parse_pair_line, parse_sensor_line, quarantine, valid
+from tidewater.operators.lines import (
+    NOT_AN_INTEGER,
+    TOO_FEW_FIELDS,
+    parse_number_line,
+    parse_pair_line,
+    parse_sensor_line,
+    quarantine,
+    valid,
+)
 from tidewater.operators.routing import first_match_route, partition_by_value
 from tidewater.plans import sql
 from tidewater.plans.common import load, sensor_feed
+from tidewater.sinks.kafka import seq_header
 
 SENSOR, SENDER, NUMBER, WORDS = "sensor", "sender", "number", "words"
 
@@ -39,6 +48,11 @@ def sensor_line_quarantine(lines: DataFrame) -> DataFrame:
     return quarantine(parse_sensor_line(sensor_feed(lines)), ["seq", "line"])
 
 
+def short_sensor_line_quarantine(lines: DataFrame) -> DataFrame:
+    """Sensor lines without a second field, which keyed records and table rows leave out."""
+    return quarantine(parse_pair_line(sensor_feed(lines)), ["seq", "line"])
+
+
 def socket_feed_router(lines: DataFrame) -> DataFrame:
     """Every line parsed by its own feed's format, with an ``ok`` flag.
 
@@ -47,6 +61,15 @@ def socket_feed_router(lines: DataFrame) -> DataFrame:
     always ok and fill nothing. Fields of other feeds, and all fields of a
     line that is not ok, are null.
     """
+    return _routed(lines).drop("line", "reason")
+
+
+def feed_line_quarantine(lines: DataFrame) -> DataFrame:
+    """Lines of any feed that its format rejects, with seq, feed, line and reason."""
+    return _routed(lines).where(~F.col("ok")).select("seq", "feed", "line", "reason")
+
+
+def _routed(lines: DataFrame) -> DataFrame:
     f = F.col("feed")
     sensor = parse_sensor_line(lines, "line", 2, as_instant=False).withColumn("_tw_fields", comma_fields("line"))
     fields = F.col("_tw_fields")
@@ -59,7 +82,13 @@ def socket_feed_router(lines: DataFrame) -> DataFrame:
         .when(f == F.lit(WORDS), F.lit(True))
         .otherwise(F.lit(False))
     )
-    routed = sensor.withColumn("ok", ok)
+    reason = (
+        F.when(f == F.lit(SENSOR), F.col("reason"))
+        .when(f == F.lit(SENDER), F.lit(TOO_FEW_FIELDS))
+        .when(f == F.lit(NUMBER), F.lit(NOT_AN_INTEGER))
+        .otherwise(F.lit("unknown feed"))
+    )
+    routed = sensor.withColumns({"ok": F.coalesce(ok, F.lit(False)), "reason": reason})
     good = F.col("ok")
     return routed.select(
         "seq",
@@ -72,16 +101,15 @@ def socket_feed_router(lines: DataFrame) -> DataFrame:
         F.when(good & (f == F.lit(SENSOR)), F.col("vc")).alias("vc"),
         F.when(good & (f == F.lit(SENDER)), field(fields, 1)).alias("name"),
         F.when(good & (f == F.lit(NUMBER)), number).alias("n"),
+        "line",
+        "reason",
     )
 
 
-def write_feeds(routed: DataFrame, out_dir: str, mode: str = "error") -> None:
-    """One Parquet output per feed (``feed=<name>`` folders), plus the quarantine.
-
-    Partitioned writing routes every line in one pass over the data.
-    """
-    routed.where(F.col("ok")).write.mode(mode).partitionBy("feed").parquet(f"{out_dir}/parsed")
-    routed.where(~F.col("ok")).select("seq", "feed").write.mode(mode).parquet(f"{out_dir}/quarantine")
+def write_feeds(lines: DataFrame, out_dir: str, mode: str = "error") -> None:
+    """The parsed lines with a folder per feed (``parsed/feed=<name>``), and the rejected ones (``quarantine``)."""
+    socket_feed_router(lines).where("ok").write.mode(mode).partitionBy("feed").parquet(f"{out_dir}/parsed")
+    feed_line_quarantine(lines).write.mode(mode).parquet(f"{out_dir}/quarantine")
 
 
 # Sender feed -----------------------------------------------------------------
@@ -96,6 +124,11 @@ def sensor_route_side_outputs(lines: DataFrame) -> DataFrame:
     return parsed.select("seq", route.alias("route"), "id", "name")
 
 
+def sender_line_quarantine(lines: DataFrame) -> DataFrame:
+    """Sender lines without a second field, which no route takes."""
+    return quarantine(parse_pair_line(feed(lines, SENDER)), ["seq", "line"])
+
+
 def route_outputs(routed: DataFrame, route: str) -> DataFrame:
     """The rows of one route; the routes partition the input."""
     return routed.where(F.col("route") == F.lit(route))
@@ -117,6 +150,7 @@ def number_parity_partition(lines: DataFrame) -> DataFrame:
 
 
 def number_line_quarantine(lines: DataFrame) -> DataFrame:
+    """Number lines that are no 32-bit integer."""
     return quarantine(parse_number_line(feed(lines, NUMBER), "line", "n", 32), ["seq", "line"])
 
 
@@ -161,12 +195,11 @@ def forwarded_records(lines: DataFrame) -> DataFrame:
     ``delivered_once``, keep one copy per seq: at-least-once writing plus
     idempotent reading gives each line exactly once.
     """
-    seq_bytes = F.encode(F.col("seq").cast("string"), "UTF-8")
     return sensor_feed(lines).select(
         "seq",
-        seq_bytes.alias("key"),
+        F.encode(F.col("seq").cast("string"), "UTF-8").alias("key"),
         F.encode("line", "UTF-8").alias("value"),
-        F.array(F.struct(F.lit("seq").alias("key"), seq_bytes.alias("value"))).alias("headers"),
+        seq_header().alias("headers"),
     )
 
 
@@ -229,6 +262,26 @@ def sensor_line_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return sensor_line_quarantine(lines)
 
 
+def short_sensor_line_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    (lines,) = load(spark, base_dir, "socket_lines")
+    return short_sensor_line_quarantine(lines)
+
+
+def sender_line_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    (lines,) = load(spark, base_dir, "socket_lines")
+    return sender_line_quarantine(lines)
+
+
+def number_line_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    (lines,) = load(spark, base_dir, "socket_lines")
+    return number_line_quarantine(lines)
+
+
+def feed_line_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    (lines,) = load(spark, base_dir, "socket_lines")
+    return feed_line_quarantine(lines)
+
+
 def exactly_once_kafka_forward_job(spark: SparkSession, base_dir: str) -> DataFrame:
     (lines,) = load(spark, base_dir, "socket_lines")
     return forwarded_records(lines)
@@ -271,6 +324,21 @@ SELECT seq, line, CASE
     ELSE 'level is not a 32-bit integer' END AS reason
 FROM p WHERE len(f) < 2 OR {sql.int64('f[2]')} IS NULL OR (len(f) >= 3 AND {sql.int32('f[3]')} IS NULL)"""
 
+SHORT_SENSOR_LINES_SQL = f"""
+SELECT seq, line, 'too few fields' AS reason FROM socket_lines WHERE feed = 'sensor' AND len({_F}) < 2"""
+
+SHORT_SENDER_LINES_SQL = f"""
+SELECT seq, line, 'too few fields' AS reason FROM socket_lines WHERE feed = 'sender' AND len({_F}) < 2"""
+
+BAD_NUMBER_LINES_SQL = f"""
+SELECT seq, line, 'not an integer' AS reason FROM socket_lines WHERE feed = 'number' AND {sql.int32('line')} IS NULL"""
+
+REJECTED_FEED_LINES_SQL = f"""
+SELECT seq, 'sensor' AS feed, line, reason FROM ({SENSOR_LINE_QUARANTINE_SQL})
+UNION ALL SELECT seq, 'sender', line, reason FROM ({SHORT_SENDER_LINES_SQL})
+UNION ALL SELECT seq, 'number', line, 'not an integer' FROM socket_lines
+WHERE feed = 'number' AND {sql.int64('line')} IS NULL"""
+
 ROUTED_SENDER_LINES_SQL = f"""
 WITH p AS (SELECT seq, {_F} AS f FROM socket_lines WHERE feed = 'sender')
 SELECT seq, CASE WHEN f[1] = 's1' THEN 's1' WHEN f[1] = 's2' THEN 's2' ELSE 'main' END AS route,
