@@ -35,6 +35,7 @@ SHINGLE_WORDS = 5
 ROWS_PER_BAND = 8
 MISSED = 1e-4
 PART_SHINGLES = 2_000_000
+PART_DOCUMENTS = 3_000
 
 
 def bands_for(threshold: float, rows: int = ROWS_PER_BAND, missed: float = MISSED) -> int:
@@ -111,8 +112,10 @@ def _links(threshold: float):
             has = np.zeros((n, step), np.float32)
             has[owner[a:b], column[a:b] - k * step] = 1
             common += has @ has.T
-        union = sizes[:, None] + sizes[None, :] - common
-        near = 1000.0 * common >= per_mille * union.astype(np.float64)
+        near = np.zeros((n, n), bool)
+        for i in range(n):
+            both = common[i].astype(np.int64)
+            near[i] = 1000 * both >= per_mille * (sizes[i] + sizes - both)
         label = np.full(n, -1)
         out = []
         for i in np.argsort(ids):
@@ -137,7 +140,9 @@ def _shingle_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.assign(shingles=[s.tobytes() for s in Words(texts).shingle_sets(SHINGLE_WORDS)])
 
 
-def near_duplicates(documents: DataFrame, threshold: float, part_shingles: int = PART_SHINGLES) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, threshold: float, part_shingles: int = PART_SHINGLES, part_documents: int = PART_DOCUMENTS
+) -> DataFrame:
     """Group documents whose sets of five-word shingles have Jaccard similarity ``threshold`` or more.
 
     Columns: doc_id, n_shingles (size of the set), component_id (smallest
@@ -171,7 +176,9 @@ def near_duplicates(documents: DataFrame, threshold: float, part_shingles: int =
         keys.join(hubs.select("key", "hub"), "key").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
     )
     sized = families.join(signed.select(F.col("doc_id").alias("node"), "n_shingles").distinct(), "node")
-    parts = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / part_shingles).cast("int").alias("parts"))
+    # Both the sets and the table of all pairs of a part must fit into a task.
+    needed = F.greatest(F.sum("n_shingles") / part_shingles, F.count("node") / part_documents)
+    parts = sized.groupBy("component").agg(F.ceil(needed).cast("int").alias("parts"))
     dealt = (
         families.join(parts, "component")
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
