@@ -111,10 +111,11 @@ def repeated_text(documents: DataFrame, threshold: int = THRESHOLD, gram: int =
                 yield runs.assign(doc_id=ids[runs["text"].to_numpy(int)])[["doc_id", "start", "n", "digit", "run"]]
 
     runs = keep(docs.mapInPandas(runs_of, "doc_id long, start int, n int, digit long, run long"), "runs")
-    digits = runs.groupBy("digit").agg(F.count("digit").alias("seen")).where("seen > 1").select("digit")
-    runs = keep(runs.join(digits, "digit").distinct(), "runs")
-    texts = runs.groupBy("digit", "run").agg(F.count("run").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("one"))
-    texts = keep(texts, "runs")
+    # Equal runs shrink to one row before the shuffle. Repeated rows of a document have one place, so they are one copy.
+    place = F.struct("doc_id", "start", "n")
+    texts = runs.groupBy("digit", "run").agg(F.min(place).alias("one"), F.max(place).alias("other"))
+    copies = F.when(F.col("one") == F.col("other"), 1).otherwise(2).cast("long")
+    texts = keep(texts.select("digit", "run", "one", copies.alias("copies")), "runs")
     # Runs that stand alone but share their digit with others go on to the last pass, with those others.
     shared = texts.groupBy("digit").agg(F.count("run").alias("texts"), F.min("copies").alias("least")).where("texts > 1 and least = 1")
     open_runs = texts.join(shared.select("digit", "texts"), "digit")
