@@ -119,15 +119,23 @@ def test_file_ingest_restart_reads_each_file_once(spark):
         ("/notes/a.txt", 3, "three"),
         ("/notes/b.txt", 1, "four"),
     ]
+    exact = spark.sql("SELECT '/notes/a.txt' AS path, TIMESTAMP '2024-05-01 10:00:00.123456' AS modified_at")
+    rows = file_ingest.with_exact_times(file_ingest.ingested_table(spark, table), exact)
+    assert rows.columns == ["path", "line_no", "line", "modified_at"]
+    times = {r.path: r.t for r in rows.select("path", F.unix_micros("modified_at").alias("t")).collect()}
+    assert times["/notes/a.txt"] % 1_000_000 == 123_456 and times["/notes/b.txt"] % 1_000 == 0
 
 
 def test_hourly_archive_round_trip(spark):
     lines = read_table(spark, data_dir("sf0.001"), "socket_lines")
     rows = feeds.hourly_archive_rows(lines)
     out = tempfile.mkdtemp(prefix="archive-")
-    write_bucketed_text(rows, out, max_records_per_file=50)
-    names = [n for _, _, files in os.walk(out) for n in files if n.startswith("part-")]
-    assert names and all(n.endswith(".txt") for n in names)
+    write_bucketed_text(rows, out, roll_bytes=2_000)
+    files = [os.path.join(d, n) for d, _, names in os.walk(out) for n in names if n.startswith("part-")]
+    assert files and all(n.endswith(".txt") for n in files)
+    longest = rows.agg(F.max(F.octet_length("line"))).first()[0]
+    sizes = [os.path.getsize(f) for f in files]
+    assert max(sizes) <= 2_000 + longest + 1 and sum(s >= 2_000 for s in sizes) > 1
     back = spark.read.option("lineSep", "\n").text(out).select(F.col("bucket"), F.col("value").alias("line"))
     want = Counter((r.bucket, r.line) for r in rows.collect())
     got = Counter((r.bucket, r.line) for r in back.collect())
@@ -286,7 +294,7 @@ def test_bucketed_text_stream_archives_each_line_once(spark):
         if batch is not half:
             land_in_chunks(batch, ["seq"], 2, folder, 10)
         stream = feeds.hourly_archive_rows(stream_landed_table(spark, folder, SCHEMAS["socket_lines"], 1))
-        q = start_bucketed_text_stream(stream, out, checkpoint, max_records_per_file=64, available_now=True)
+        q = start_bucketed_text_stream(stream, out, checkpoint, roll_bytes=2_000, available_now=True)
         q.awaitTermination()
         assert q.exception() is None
     back = spark.read.option("lineSep", "\n").text(out).select("bucket", F.col("value").alias("line"))

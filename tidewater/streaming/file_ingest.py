@@ -105,3 +105,14 @@ def ingest_available(
 def ingested_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ingested table as committed (files of unfinished batches are ignored)."""
     return spark.read.parquet(table_dir)
+
+
+def with_exact_times(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Ingested lines with the modification times of a manifest (path, modified_at).
+
+    File systems keep milliseconds at best; senders that need finer times land
+    a manifest beside their files. Files it doesn't list keep their own time.
+    """
+    exact = manifest.select("path", F.col("modified_at").alias("_exact")).dropDuplicates(["path"])
+    out = lines.join(exact, "path", "left")
+    return out.withColumn("modified_at", F.coalesce("_exact", "modified_at")).select(lines.columns)
