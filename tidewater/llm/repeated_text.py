@@ -136,19 +136,18 @@ def repeated_text(documents: DataFrame, threshold: int = THRESHOLD, gram: int =
         docs.join(wanted, "doc_id").mapInPandas(cut, "digit long, run long, copies long, texts long, data binary"), "run-texts"
     )
 
-    def windows(data: bytes) -> np.ndarray:
-        sums = prefix_sums(np.frombuffer(data, np.uint8))
-        at = np.arange(len(data) - threshold + 1)
-        return range_hashes(sums, at, at + threshold)
+    def windows(runs: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of all windows of all runs, and the number of windows of each run."""
+        sizes = runs.map(len).to_numpy()
+        counts = sizes - threshold + 1
+        shift = np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts)
+        first = np.repeat(shift, counts) + np.arange(counts.sum())
+        return range_hashes(prefix_sums(np.frombuffer(b"".join(runs), np.uint8)), first, first + threshold), counts
 
     def last_pass(group: pd.DataFrame) -> pd.DataFrame:
         # Equal windows have equal digits, so many digits can be counted together.
         group = group.drop_duplicates(["digit", "run"])
-        sizes = group["data"].map(len).to_numpy()
-        counts = sizes - threshold + 1
-        shift = np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts)
-        first = np.repeat(shift, counts) + np.arange(counts.sum())
-        hashes = range_hashes(prefix_sums(np.frombuffer(b"".join(group["data"]), np.uint8)), first, first + threshold)
+        hashes, counts = windows(group["data"])
         _, at, seen = np.unique(hashes, return_inverse=True, return_counts=True)
         marks = np.split(seen[at] > 1, np.cumsum(counts)[:-1])
         out = group[["digit", "run"]].assign(covered=[_intervals(m, threshold) for m in marks])
@@ -159,9 +158,11 @@ def repeated_text(documents: DataFrame, threshold: int = THRESHOLD, gram: int =
     # A digit with very many different runs is not gathered: its windows are counted one by one.
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for r in batch.itertuples():
-                found = windows(r.data).view(np.int64)
-                yield pd.DataFrame({"digit": r.digit, "run": r.run, "at": np.arange(len(found)), "win": found})
+            if len(batch):
+                found, counts = windows(batch["data"])
+                rows = batch[["digit", "run"]].iloc[np.repeat(np.arange(len(batch)), counts)]
+                at = np.arange(len(found)) - np.repeat(np.cumsum(counts) - counts, counts)
+                yield rows.assign(at=at, win=found.view(np.int64))
 
     each = passages.where(F.col("texts") > runs_at_once).dropDuplicates(["digit", "run"])
     each = each.mapInPandas(single, "digit long, run long, at int, win long")
