@@ -26,7 +26,6 @@ PATTERNS = {
 INTRODUCED = {"context": r"(?<!\S)[^\s0-9@]++\s++[^\s0-9@]*+[0-9@]\S*+(?:\x20[(]?[0-9][0-9().-]*+)*+"}
 ORDER = [*PATTERNS, *INTRODUCED]
 MIN_SEEDS = 3
-PATTERNS_KEPT = 10_000
 CONFIDENCE = 0.8
 TURNS = 3
 
@@ -51,19 +50,20 @@ def _good_contexts(documents: DataFrame, uses: DataFrame) -> DataFrame:
     known form).
     """
     edges = keep(uses.groupBy("word", "value").agg(F.count("value").alias("n"), F.max("seed").alias("seed")), "contexts")
-    # The best-supported patterns only: at most PATTERNS_KEPT words are broadcast.
     patterns = edges.where("seed").groupBy("word").agg(F.count("value").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
-    patterns = keep(patterns.orderBy(F.desc("seeds"), "word").limit(PATTERNS_KEPT), "patterns")
+    patterns = keep(patterns.select("word"), "patterns")
     words = documents.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"\s+")).alias("word"))
-    seen = keep(words.join(F.broadcast(patterns), "word").groupBy("word").agg(F.count("word").alias("seen")), "patterns")
-    edges = edges.join(F.broadcast(seen), "word")
+    # Counted before the join, so that a frequent word is one row per task. The kept tables have known
+    # sizes: the planner broadcasts small ones, and splits the frequent keys of the other joins.
+    seen = keep(words.groupBy("word").agg(F.count("word").alias("seen")).join(patterns, "word"), "patterns")
+    edges = keep(edges.join(seen, "word"), "contexts")
     scores = edges.select("value", F.col("seed").cast("double").alias("score")).distinct()
     for _ in range(TURNS):
         found = F.sum(F.col("n") * F.col("score")) / (F.first("seen") + 1)
         good = keep(edges.join(scores, "value").groupBy("word").agg(F.least(found, F.lit(0.999)).alias("confidence")), "patterns")
         unsure = F.exp(F.sum(F.log(1 - F.col("confidence"))))
         scores = (
-            edges.join(F.broadcast(good), "word").groupBy("value")
+            edges.join(good, "word").groupBy("value")
             .agg(F.when(F.max("seed"), 1.0).otherwise(1 - unsure).alias("score"))
         )
     return good.where(F.col("confidence") >= CONFIDENCE).select("word")
@@ -92,7 +92,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     )
     good = _good_contexts(documents, tokens)
     span = F.struct(F.lit("context").alias("kind"), "start", "end", "value")
-    disclosed = tokens.where("not seed").join(F.broadcast(good), "word").groupBy("doc_id").agg(F.collect_set(span).alias("more"))
+    disclosed = tokens.where("not seed").join(good, "word").groupBy("doc_id").agg(F.collect_set(span).alias("more"))
     out = found.select("doc_id", "base").join(disclosed, "doc_id", "left")
     return out.select("doc_id", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more")).alias("spans"))
 
