@@ -29,7 +29,7 @@ class Rule:
     ``example.com/en/``; it fits the host and its subdomains. Any other
     pattern starts with ``*`` and is searched in host and path together;
     there ``*`` stands for any text and ``^`` for a character that is neither
-    letter nor digit, or the end.
+    letter nor digit, or for the start or the end.
     """
 
     verdict: str
@@ -43,7 +43,7 @@ class Rule:
     def expression(self) -> str:
         if self.is_site:
             return r"(?:^|^[^/]*\.)" + re.escape(self.pattern)
-        parts = {"*": ".*", "^": "(?:[^A-Za-z0-9]|$)"}
+        parts = {"*": ".*", "^": "(?:[^A-Za-z0-9]|^|$)"}
         return "".join(parts.get(c) or re.escape(c) for c in self.pattern[1:])
 
     @property
