@@ -25,6 +25,8 @@ PATTERNS = {
 # A word without digits, then a token with a digit or at sign and the numbers that follow it.
 INTRODUCED = {"context": r"(?<!\S)[^\s0-9@]++\s++[^\s0-9@]*+[0-9@]\S*+(?:\x20[(]?[0-9][0-9().-]*+)*+"}
 ORDER = [*PATTERNS, *INTRODUCED]
+# Years, amounts and other short numbers say little about anybody, whatever stands before them.
+IDENTIFIER = r"@|[0-9](?:[^A-Za-z0-9]*[A-Za-z0-9]){4}|[A-Za-z0-9](?:[^A-Za-z0-9]*[A-Za-z0-9]){3}[^A-Za-z0-9]*[0-9]"
 MIN_SEEDS = 3
 CONFIDENCE = 0.8
 TURNS = 3
@@ -46,11 +48,13 @@ HOLDS = {
 def _good_contexts(documents: DataFrame, uses: DataFrame) -> DataFrame:
     """The words that introduce identifiers with high confidence: column word.
 
-    ``uses`` has a row per introduced token: word, value and seed (it is of a
-    known form).
+    ``uses`` has a row per introduced token: word, value, seed (it is of a
+    known form) and likely (it may be an identifier at all). In every turn, the
+    identifiers found so far make patterns of more words before them.
     """
-    edges = keep(uses.groupBy("word", "value").agg(F.count("value").alias("n"), F.max("seed").alias("seed")), "contexts")
-    patterns = edges.where("seed").groupBy("word").agg(F.count("value").alias("seeds")).where(F.col("seeds") >= MIN_SEEDS)
+    edges = uses.groupBy("word", "value").agg(F.count("value").alias("n"), F.max("seed").alias("seed"), F.max("likely").alias("likely"))
+    edges = keep(edges.where("likely"), "contexts")
+    patterns = edges.groupBy("word").agg(F.count("value").alias("values")).where(F.col("values") >= MIN_SEEDS)
     patterns = keep(patterns.select("word"), "patterns")
     words = documents.select(F.explode(F.split(F.lower(F.col("text").cast("string")), r"\s+")).alias("word"))
     # Counted before the join, so that a frequent word is one row per task. The kept tables have known
@@ -59,11 +63,13 @@ def _good_contexts(documents: DataFrame, uses: DataFrame) -> DataFrame:
     edges = keep(edges.join(seen, "word"), "contexts")
     scores = edges.select("value", F.col("seed").cast("double").alias("score")).distinct()
     for _ in range(TURNS):
-        found = F.sum(F.col("n") * F.col("score")) / (F.first("seen") + 1)
-        good = keep(edges.join(scores, "value").groupBy("word").agg(F.least(found, F.lit(0.999)).alias("confidence")), "patterns")
-        unsure = F.exp(F.sum(F.log(1 - F.col("confidence"))))
+        share = F.sum(F.col("n") * F.col("score")) / (F.first("seen") + 1)
+        known = F.count(F.when(F.col("score") >= CONFIDENCE, 1)).alias("known")
+        good = edges.join(scores, "value").groupBy("word").agg(F.least(share, F.lit(0.999)).alias("confidence"), known)
+        good = keep(good.where((F.col("known") >= MIN_SEEDS) & (F.col("confidence") > 0)), "patterns")
+        unsure = F.exp(F.sum(F.log(1 - F.coalesce("confidence", F.lit(0.0)))))
         scores = (
-            edges.join(good, "word").groupBy("value")
+            edges.join(good, "word", "left").groupBy("value")
             .agg(F.when(F.max("seed"), 1.0).otherwise(1 - unsure).alias("score"))
         )
     return good.where(F.col("confidence") >= CONFIDENCE).select("word")
@@ -74,7 +80,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     Each is an array of kind, start, end and value; positions count code
     points. Null texts count as empty. Repeated rows of a doc_id give repeated
-    rows with the same spans. Columns other than doc_id and text are ignored.
+    rows with the same spans; rows without one only have the known forms. Columns other than doc_id and text are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = documents.select(
@@ -89,30 +95,44 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         (F.col("x.end") - F.length(value)).alias("start"),
         F.col("x.end").alias("end"),
         F.exists("base", lambda b: (b["start"] < F.col("x.end")) & (F.col("x.end") - F.length(value) < b["end"])).alias("seed"),
+        value.rlike(IDENTIFIER).alias("likely"),
     )
     good = _good_contexts(documents, tokens)
     span = F.struct(F.lit("context").alias("kind"), "start", "end", "value")
-    disclosed = tokens.where("not seed").join(good, "word").groupBy("doc_id").agg(F.collect_set(span).alias("more"))
+    disclosed = tokens.where("likely and not seed").join(good, "word").groupBy("doc_id").agg(F.collect_set(span).alias("more"))
     out = found.select("doc_id", "base").join(disclosed, "doc_id", "left")
     return out.select("doc_id", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more")).alias("spans"))
 
 
+def _cut(text: Column, spans: Column, mask: str) -> Column:
+    """``text`` with ``mask`` in place of every span, as long as its value stands there."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def add(state: Column, x: Column) -> Column:
+        here = (x["start"] >= state["at"]) & (F.substring(text, x["start"] + 1, x["end"] - x["start"]) == x["value"])
+        before = F.substring(text, state["at"] + 1, x["start"] - state["at"])
+        after = F.struct(x["end"].alias("at"), F.concat(state["parts"], F.array(before, F.lit(mask))).alias("parts"))
+        return F.when(here, after).otherwise(state)
+
+    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+    return F.aggregate(F.array_sort(spans), start, add, rest)
+
+
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind, such as ``[email]``; all else stays.
 
-    A null text stays null. Values that only their context disclosed are
-    replaced wherever the document repeats them.
+    A null text stays null. What only its context disclosed becomes ``[id]``
+    at that place alone; rows without a doc_id keep it.
     """
-    disclosed = find_personal_data(documents).select(
-        "doc_id", F.transform(F.filter("spans", lambda x: x["kind"] == "context"), lambda x: x["value"]).alias("_values")
-    )
-    disclosed = disclosed.where(F.size("_values") > 0).dropDuplicates(["doc_id"])
+    spans = F.filter("spans", lambda x: x["kind"] == "context")
+    disclosed = find_personal_data(documents).select("doc_id", F.transform(spans, lambda x: F.struct(x["start"], x["end"], x["value"])).alias("_spans"))
+    disclosed = disclosed.where(F.size("_spans") > 0).dropDuplicates(["doc_id"])
+    out = documents.join(disclosed, "doc_id", "left")
+    out = out.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_cut(F.col("text"), F.col("_spans"), "[id]")))
     text = F.col("text")
     for kind, pattern in PATTERNS.items():
         text = masked(text, pattern, f"[{kind}]", HOLDS.get(kind, lambda v: v.isNotNull()))
-    text = F.when(F.col("text").rlike("[0-9@]"), text).otherwise(F.col("text"))
-    rest = F.aggregate(F.coalesce("_values", F.array().cast("array<string>")), F.col("text"), lambda t, v: F.replace(t, v, F.lit("[id]")))
-    return documents.withColumn("text", text).join(disclosed, "doc_id", "left").withColumn("text", rest).select(documents.columns)
+    return out.withColumn("text", F.when(F.col("text").rlike("[0-9@]"), text).otherwise(F.col("text"))).select(documents.columns)
 
 
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -28,7 +29,7 @@ from tidewater.llm.hashing import chunks
 from tidewater.llm.store import read
 
 SPACE = "▁"
-KEPT_UNITS = 150_000
+KEPT_UNITS = 400_000
 
 
 @dataclass(frozen=True)
@@ -124,36 +125,59 @@ class Encoder:
             found = self.prefix[piece] = next((n for n in sizes if piece[:n] in self.halves), int(len(piece) > 1))
         return found
 
+    def _find_longest(self, unit: str, at: int, longest: list[int]) -> None:
+        """Fill in the longest piece at a position and where one longest piece after the other leads from there."""
+        for end, size in self.automaton.iter_long(unit, at):
+            start = end - size + 1
+            # Characters that are no piece stand alone.
+            longest[at:start] = [1] * (start - at)
+            if longest[start]:
+                return
+            longest[start] = size
+            at = end + 1
+        longest[at:] = [1] * (len(longest) - at)
+
     def split(self, unit: str) -> list[str]:
         """The pieces of a unit; characters that are no piece stand alone."""
-        longest = {end - size + 1: size for end, size in self.automaton.iter(unit)}
-        failed = bytearray(len(unit) + 1)
+        pairs, longest, last = self.pairs, [0] * len(unit), len(unit)
+        self._find_longest(unit, 0, longest)
+        failed: set[int] = set()
         out: list[str] = []
-        at, size = 0, longest.get(0, 1)
-        while at < len(unit):
+        at, size = 0, longest[0]
+        while True:
             while size:
                 piece = unit[at : at + size]
-                if not failed[at + size] and (not out or self.fits(out[-1], piece)):
-                    break
+                if at + size not in failed:
+                    if not out:
+                        break
+                    fits = pairs.get((out[-1], piece))
+                    if self.fits(out[-1], piece) if fits is None else fits:
+                        break
                 size = self._shorter(piece)
             if size:
                 out.append(piece)
                 at += size
-                size = longest.get(at, 1)
+                if at == last:
+                    return out
+                if not longest[at]:
+                    self._find_longest(unit, at, longest)
+                size = longest[at]
             else:
-                failed[at] = 1
+                failed.add(at)
                 size = len(out.pop())
                 at -= size
-        return out
+                size = self._shorter(unit[at : at + size])
 
     def _unit(self, unit: str) -> tuple[bytes, str]:
-        ids: list[int] = []
-        for piece in self.split(unit):
-            if piece in self.id:
-                ids.append(self.id[piece])
-            else:
-                ids.extend(self.byte_id[b] for b in piece.encode())
-        return np.array(ids, np.int32).tobytes(), self._pieces_text(ids)
+        # Mostly the longest pieces one after the other are the answer; borders not seen before go the long way.
+        pieces = [unit[end - size + 1 : end + 1] for end, size in self.automaton.iter_long(unit)]
+        if "".join(pieces) != unit or not all(map(self.pairs.get, zip(pieces, pieces[1:], strict=False))):
+            pieces = self.split(unit)
+        ids = [self.id.get(piece, -1) for piece in pieces]
+        if -1 not in ids:
+            return array("i", ids).tobytes(), unit.replace(SPACE, " ")
+        ids = [i for piece in pieces for i in ([self.id[piece]] if piece in self.id else [self.byte_id[b] for b in piece.encode()])]
+        return array("i", ids).tobytes(), self._pieces_text(ids)
 
     def _pieces_text(self, ids: list[int]) -> str:
         raw = b"".join(bytes([self.byte[i]]) if i in self.byte else self.text[i].encode() for i in ids)

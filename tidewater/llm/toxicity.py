@@ -24,6 +24,7 @@ PREFIXES = (4, 5, 6)
 TRAINING_ROWS = 12_000
 FEATURES = 512
 FOLDS = 3
+ROWS_AT_ONCE = 1_000
 
 
 def features(words: Words) -> Iterator[np.ndarray]:
@@ -54,16 +55,24 @@ class Link:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> tuple[np.ndarray, float]:
-    """Logistic regression with a squared penalty, by Newton steps."""
-    x1 = np.hstack([x, np.ones((len(x), 1))])
-    w = np.zeros(x1.shape[1])
+def _fit(present: np.ndarray, earlier: np.ndarray, y: np.ndarray, rows: np.ndarray, penalty: float = 1.0, steps: int = 12) -> tuple[np.ndarray, float]:
+    """Logistic regression over some ``rows`` with a squared penalty, by Newton steps.
+
+    The sums of each step are built over blocks of rows, so the driver never
+    holds the features as floating-point numbers.
+    """
+    w = np.zeros(present.shape[1] + earlier.shape[1] + 1)
     ridge = np.full(len(w), penalty)
     ridge[-1] = 1e-3
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x1 @ w, -30, 30)))
-        hessian = (x1 * (p * (1 - p))[:, None]).T @ x1 + np.diag(ridge)
-        step = np.linalg.solve(hessian, x1.T @ (p - y) + ridge * w)
+        hessian, gradient = np.diag(ridge), ridge * w
+        for at in range(0, len(rows), ROWS_AT_ONCE):
+            block = rows[at : at + ROWS_AT_ONCE]
+            x = np.hstack([present[block], earlier[block], np.ones((len(block), 1))])
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            gradient += x.T @ (p - y[block])
+            hessian += (x * (p * (1 - p))[:, None]).T @ x
+        step = np.linalg.solve(hessian, gradient)
         w -= step
         if np.abs(step).max() < 1e-4:
             break
@@ -71,7 +80,7 @@ def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) ->
 
 
 def _present(found: Sequence[np.ndarray], buckets: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(found), len(buckets)))
+    out = np.zeros((len(found), len(buckets)), np.uint8)
     for row, mine in zip(out, found, strict=True):
         row[np.isin(buckets, mine)] = 1
     return out
@@ -84,7 +93,7 @@ def fit_chain(found: Sequence[np.ndarray], labels: pd.DataFrame, folds: np.ndarr
     for name in labels:
         known = labels[name].notna().to_numpy()
         y = labels[name].fillna(0).to_numpy(float)
-        with_label = np.zeros((2, BUCKETS))
+        with_label = np.zeros((2, BUCKETS), np.int32)
         for i in np.flatnonzero(known):
             with_label[int(y[i]), found[i]] += 1
         share = [(n + 0.5) / ((known & (y == c)).sum() + 1) for c, n in enumerate(with_label)]
@@ -92,13 +101,16 @@ def fit_chain(found: Sequence[np.ndarray], labels: pd.DataFrame, folds: np.ndarr
         pooled = (with_label[0] + with_label[1] + 1) / (known.sum() + 2)
         score = np.abs(share[1] - share[0]) / np.sqrt(pooled * (1 - np.minimum(pooled, 0.999)))
         buckets = np.sort(np.argsort(-score, kind="stable")[:count])
-        x = _present(found, buckets)
+        del with_label, share, pooled, score
+        present = _present(found, buckets)
         out_of_fold = np.zeros(len(found))
         for fold in np.unique(folds):
-            use = known & (folds != fold)
-            link = Link(name, buckets, *_fit(np.hstack([x, earlier])[use], y[use]))
-            out_of_fold[folds == fold] = link.probability(x[folds == fold], earlier[folds == fold])
-        chain.append(Link(name, buckets, *_fit(np.hstack([x, earlier])[known], y[known])))
+            link = Link(name, buckets, *_fit(present, earlier, y, np.flatnonzero(known & (folds != fold))))
+            mine = np.flatnonzero(folds == fold)
+            for at in range(0, len(mine), ROWS_AT_ONCE):
+                block = mine[at : at + ROWS_AT_ONCE]
+                out_of_fold[block] = link.probability(present[block], earlier[block])
+        chain.append(Link(name, buckets, *_fit(present, earlier, y, np.flatnonzero(known))))
         earlier = np.hstack([earlier, out_of_fold[:, None]])
     return chain
 
