@@ -29,7 +29,8 @@ from tidewater.llm.hashing import chunks
 from tidewater.llm.store import read
 
 SPACE = "▁"
-KEPT_UNITS = 400_000
+KEPT_UNITS = 300_000
+AHEAD = 4
 
 
 @dataclass(frozen=True)
@@ -74,11 +75,13 @@ class Encoder:
             if self._merges_to_itself(piece):
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
+        self.longest = max(map(len, self.id))
         # Merges never cross from a word into the spaces after it unless a piece does.
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.id)
         self.units = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*", re.DOTALL)
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[bytes, str]] = {}
+        self.older: dict[str, tuple[bytes, str]] = {}
 
     def _merges_to_itself(self, piece: str) -> bool:
         parts = list(piece)
@@ -126,16 +129,23 @@ class Encoder:
         return found
 
     def _find_longest(self, unit: str, at: int, longest: list[int]) -> None:
-        """Fill in the longest piece at a position and where one longest piece after the other leads from there."""
-        for end, size in self.automaton.iter_long(unit, at):
-            start = end - size + 1
+        """Fill in the longest piece at a position and where one longest piece after the other leads from there.
+
+        It looks no further than some pieces ahead, so long units take no longer by the character.
+        """
+        first, seen = at, unit[at : at + AHEAD * self.longest]
+        sure = len(unit) if first + len(seen) == len(unit) else first + len(seen) - self.longest
+        for end, size in self.automaton.iter_long(seen):
+            start = first + end - size + 1
+            if start > sure:
+                return
             # Characters that are no piece stand alone.
             longest[at:start] = [1] * (start - at)
             if longest[start]:
                 return
             longest[start] = size
-            at = end + 1
-        longest[at:] = [1] * (len(longest) - at)
+            at = first + end + 1
+        longest[at:sure] = [1] * (sure - at)
 
     def split(self, unit: str) -> list[str]:
         """The pieces of a unit; characters that are no piece stand alone."""
@@ -189,10 +199,11 @@ class Encoder:
             return np.zeros(0, np.int32), ""
         units = self.units.findall(SPACE + text.replace(" ", SPACE))
         if len(self.known) > KEPT_UNITS:
-            self.known.clear()
-        known = self.known
+            # Units still in use come back from the older ones; the rest is forgotten next time.
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
         for unit in set(units).difference(known):
-            known[unit] = self._unit(unit)
+            known[unit] = older.get(unit) or self._unit(unit)
         found = [known[u] for u in units]
         return np.frombuffer(b"".join([x[0] for x in found]), np.int32), "".join([x[1] for x in found])[1:]
 
