@@ -3,9 +3,15 @@
 import pytest
 
 from tests.oracle import assert_same, data_dir, duck
-from tidewater.plans import feeds, joins, kafka, lateness, levels, readings, timers, windows, words
+from tidewater.plans import feeds, files, joins, kafka, lateness, levels, readings, sensors, timers, windows, words
 
 CASES = [
+    (sensors.deadline_watchdog_job, sensors.WATCHDOG_SQL),
+    (sensors.sensor_latest_levels_job, sensors.LATEST_LEVELS_SQL),
+    (sensors.pump_level_response_job, sensors.PUMP_RESPONSE_SQL),
+    (sensors.tag_level_windows_job, sensors.TAG_WINDOWS_SQL),
+    (files.landed_file_copies_job, files.LANDED_FILE_COPIES_SQL),
+    (feeds.rejected_output_lines_job, feeds.REJECTED_OUTPUT_LINES_SQL),
     (levels.socket_top_levels_job, levels.SOCKET_TOP_LEVELS_SQL),
     (levels.top_levels_sliding_job, levels.TOP_LEVELS_SLIDING_SQL),
     (levels.window_value_counts_job, levels.LEVEL_COUNTS_SLIDING_SQL),

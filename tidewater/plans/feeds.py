@@ -142,6 +142,19 @@ def write_routes(routed: DataFrame, out_dir: str, mode: str = "error") -> None:
 # Number feed -----------------------------------------------------------------
 
 
+def rejected_output_lines(lines: DataFrame) -> DataFrame:
+    """Lines without a second field, once for each output job that leaves them out: job, seq, line."""
+    jobs = F.when(F.col("feed") == SENSOR, F.array(F.lit("kafka_keyed_forward"), F.lit("sensor_jdbc_append"))).when(
+        F.col("feed") == SENDER, F.array(F.lit("sensor_route_side_outputs"))
+    )
+    return lines.where(F.size(comma_fields("line")) < 2).select(F.explode(jobs).alias("job"), "seq", "line")
+
+
+def write_rejected_lines(rejected: DataFrame, out_dir: str, mode: str = "error") -> None:
+    """Write the rejected lines of every job to a folder of its own."""
+    rejected.write.mode(mode).partitionBy("job").parquet(out_dir)
+
+
 def number_parity_partition(lines: DataFrame) -> DataFrame:
     """Accepted numbers in two partitions: even ones in partition 0, odd in 1."""
     parsed = valid(parse_number_line(feed(lines, NUMBER), "line", "n", 32))
@@ -282,6 +295,10 @@ def feed_line_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_line_quarantine(lines)
 
 
+def rejected_output_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rejected_output_lines(*load(spark, base_dir, "socket_lines"))
+
+
 def exactly_once_kafka_forward_job(spark: SparkSession, base_dir: str) -> DataFrame:
     (lines,) = load(spark, base_dir, "socket_lines")
     return forwarded_records(lines)
@@ -372,3 +389,8 @@ SELECT seq, encode(f[1]) AS key, encode(f[2]) AS value FROM p WHERE len(f) >= 2"
 
 HOURLY_ARCHIVE_SQL = """
 SELECT seq, strftime(timezone('UTC', arrived_at), '%Y-%m-%d %H') AS bucket, line FROM socket_lines"""
+
+REJECTED_OUTPUT_LINES_SQL = f"""
+SELECT job, seq, line FROM socket_lines JOIN (VALUES
+  ('sensor', 'kafka_keyed_forward'), ('sensor', 'sensor_jdbc_append'), ('sender', 'sensor_route_side_outputs')) AS jobs(feed, job) USING (feed)
+WHERE len({sql.comma_fields("line")}) < 2"""
