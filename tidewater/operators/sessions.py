@@ -24,15 +24,17 @@ def merge_spans(
     out_start: str = "session_start",
     out_end: str = "session_end",
     out_count: str = "row_count",
+    rows: str | None = None,
 ) -> DataFrame:
     """One row per session with its earliest start, latest end and row count.
 
     ``start`` and ``end`` are integers in one unit; ``granule`` (same unit)
-    must not exceed the shortest ``end - start`` of any row.
+    must not exceed the shortest ``end - start`` of any row. Column ``rows``
+    tells how many rows a span already stands for (default: one).
     """
-    staged = df.select(*keys, start.alias("_s"), end.alias("_e"))
+    staged = df.select(*keys, start.alias("_s"), end.alias("_e"), (F.col(rows) if rows else F.lit(1)).alias("_n"))
     granules = staged.groupBy(*keys, (F.col("_s") - F.pmod("_s", F.lit(granule))).alias("_g")).agg(
-        F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.count(F.lit(1)).alias("_n")
+        F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n")
     )
     ordered = Window.partitionBy(*keys).orderBy("_s")
     reach = F.max("_e").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
