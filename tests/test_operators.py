@@ -208,3 +208,33 @@ def test_materialized_late_outputs_equal_recomputed(spark):
     a = joins.interval_join_late_outputs(readings, pumps)
     b = joins.interval_join_late_outputs(readings, pumps, materialize=True)
     assert Counter(a.collect()) == Counter(b.collect())
+
+
+def test_own_accumulators_meet_after_the_shuffle(spark):
+    from tidewater.operators.callbacks import accumulate
+
+    # Half of all rows share a key; some have none.
+    rows = spark.range(0, 4000, numPartitions=4).select(
+        F.expr("case when id % 2 = 0 then 'hot' when id % 7 > 0 then concat('k', id % 300) end").alias("k"), F.col("id").alias("v")
+    )
+
+    def add(acc, row):
+        acc[0] += 1
+        acc[1] = max(acc[1], row.v)
+        return acc
+
+    merge = lambda a, b: [a[0] + b[0], max(a[1], b[1])]
+    want = {r[0]: (r[1], r[2]) for r in rows.groupBy("k").agg(F.count("v"), F.max("v")).collect()}
+    for held in (100_000, 10):
+        got = accumulate(rows, ["k"], lambda: [0, -1], add, merge, tuple, "n long, top long", held_keys=held)
+        assert {r["k"]: (r["n"], r["top"]) for r in got.collect()} == want
+    assert accumulate(rows.limit(0), ["k"], lambda: [0, -1], add, merge, tuple, "n long, top long").count() == 0
+
+
+def test_ordered_pieces_join_like_one_group(spark):
+    from tidewater.plans.windows import _ordered_concat
+
+    rows = spark.range(500).select((F.col("id") % 3).alias("k"), F.col("id").alias("seq"), F.col("id").cast("string").alias("ts")).repartition(5)
+    for size in (7, 1000):
+        got = {r["k"]: r["text"] for r in _ordered_concat(rows, ["k"], "seq", "ts", "text", size).collect()}
+        assert got == {k: "".join(str(i) for i in range(k, 500, 3)) for k in range(3)}

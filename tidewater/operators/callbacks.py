@@ -9,12 +9,15 @@ through Arrow with ``applyInPandas`` and ``mapInPandas``.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 
 def fold_in_order(
@@ -38,6 +41,53 @@ def fold_in_order(
     return folded.select(*keys, result.alias(out))
 
 
+def accumulate(
+    df: DataFrame,
+    keys: Sequence[str],
+    create: Callable[[], Any],
+    add: Callable[[Any, tuple], Any],
+    merge: Callable[[Any, Any], Any],
+    result: Callable[[Any], tuple],
+    schema: str,
+    held_keys: int = 100_000,
+) -> DataFrame:
+    """Aggregate each group with an accumulator of the caller's own.
+
+    ``add`` puts a row into an accumulator, ``merge`` combines two, and
+    ``result`` gives the values for ``schema``, a list such as ``"n long, mean
+    double"``; each of them may change and return what it is given. Rows are
+    accumulated before the shuffle, so a frequent key sends about one
+    accumulator per task. A task that holds over ``held_keys`` of them sends
+    those with the fewest rows ahead. Order among rows isn't kept.
+    """
+    names = list(keys)
+    key_fields = [df.schema[k] for k in names]
+    partial = StructType([*key_fields, StructField("_acc", BinaryType())])
+
+    def sent(held: dict[tuple, list], chosen: list[tuple]) -> pd.DataFrame:
+        rows = [(*key, pickle.dumps(held.pop(key)[1])) for key in chosen]
+        return pd.DataFrame(rows, columns=[*names, "_acc"], dtype=object)
+
+    def before_shuffle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple, list] = {}
+        for batch in batches:
+            own = batch[names].astype(object).where(batch[names].notna(), None)
+            for key, row in zip(own.itertuples(index=False, name=None), batch.itertuples(index=False), strict=True):
+                entry = held.setdefault(key, [0, None])
+                entry[1] = add(create() if entry[0] == 0 else entry[1], row)
+                entry[0] += 1
+            if len(held) > held_keys:
+                yield sent(held, sorted(held, key=lambda k: held[k][0])[: len(held) // 2 + 1])
+        yield sent(held, list(held))
+
+    def after_shuffle(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        values = result(reduce(merge, map(pickle.loads, parts["_acc"])))
+        return pd.DataFrame([(*parts.iloc[0][names], *values)], dtype=object)
+
+    out = StructType([*key_fields, *StructType.fromDDL(schema).fields])
+    return df.mapInPandas(before_shuffle, partial).groupBy(*names).applyInPandas(after_shuffle, out)
+
+
 def process_groups(
     df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
 ) -> DataFrame:

@@ -27,6 +27,7 @@ from tidewater.plans.common import load, timed_readings
 SIZE_S = 10
 SLIDE_S = 5
 US = 1_000_000
+ORDER_PER_PIECE = 100_000
 
 
 def _ingest_windows(readings: DataFrame, size_s: int = SIZE_S) -> DataFrame:
@@ -47,10 +48,18 @@ def _text_bounds_us(size_s: int) -> list[Column]:
     ]
 
 
-def _ordered_concat(order: str, value: str) -> Column:
-    """Values of a group joined with no separator in ``order`` order."""
-    pairs = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
-    return F.array_join(F.transform(pairs, lambda p: p["v"]), "")
+def _ordered_concat(df: DataFrame, keys: list[str], order: str, value: str, out: str, per_piece: int = ORDER_PER_PIECE) -> DataFrame:
+    """Values of each group joined with no separator in ``order`` order.
+
+    Ranges of ``order`` are joined first and then with each other, so that no
+    task holds all rows of a large group.
+    """
+    def joined(first: str, text: str) -> Column:
+        pairs = F.sort_array(F.collect_list(F.struct(F.col(first).alias("o"), F.col(text).alias("v"))))
+        return F.array_join(F.transform(pairs, lambda p: p["v"]), "")
+
+    pieces = df.groupBy(*keys, F.floor(F.col(order) / F.lit(per_piece)).alias("_piece")).agg(joined(order, value).alias("_text"))
+    return pieces.groupBy(*keys).agg(joined("_piece", "_text").alias(out))
 
 
 # Ingest-time windows ---------------------------------------------------------
@@ -59,14 +68,14 @@ def _ordered_concat(order: str, value: str) -> Column:
 def window_reduce_concat(readings: DataFrame, size_s: int = SIZE_S) -> DataFrame:
     """Per sensor and ingest window, the non-null ts texts joined in arrival order."""
     w = _ingest_windows(readings.where(F.col("ts").isNotNull()), size_s)
-    grouped = w.groupBy("sensor_id", "_ws").agg(_ordered_concat("seq", "ts").alias("ts_concat"))
+    grouped = _ordered_concat(w, ["sensor_id", "_ws"], "seq", "ts", "ts_concat")
     return grouped.select("sensor_id", *_bounds_us(size_s), "ts_concat")
 
 
 def window_reduce_bounds(readings: DataFrame, size_s: int = SIZE_S) -> DataFrame:
     """The ordered ts concatenation with bounds formatted as UTC text."""
     w = _ingest_windows(readings.where(F.col("ts").isNotNull()), size_s)
-    grouped = w.groupBy("sensor_id", "_ws").agg(_ordered_concat("seq", "ts").alias("ts_concat"))
+    grouped = _ordered_concat(w, ["sensor_id", "_ws"], "seq", "ts", "ts_concat")
     return grouped.select("sensor_id", *_text_bounds_us(size_s), "ts_concat")
 
 
