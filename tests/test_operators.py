@@ -238,3 +238,18 @@ def test_ordered_pieces_join_like_one_group(spark):
     for size in (7, 1000):
         got = {r["k"]: r["text"] for r in _ordered_concat(rows, ["k"], "seq", "ts", "text", size).collect()}
         assert got == {k: "".join(str(i) for i in range(k, 500, 3)) for k in range(3)}
+
+
+def test_sensor_jobs_take_every_64_bit_event_time(spark):
+    from tidewater.plans import sensors
+
+    low, high = -(2**63), 2**63 - 1
+    rows = [(i, "a", str(t), i, None) for i, t in enumerate((low, low + 8, high, high - 1, high + 1))]
+    readings = spark.createDataFrame(rows, "reading_id long, sensor_id string, ts string, vc int, arrived_at timestamp")
+    assert [tuple(r) for r in sensors.latest_levels(sensors.reported_levels(readings)).collect()] == [("a", high, 2)]
+    tags = spark.createDataFrame([("a", " Basin "), ("a", "basin")], "sensor_id string, tag string")
+    got = sorted(tuple(r) for r in sensors.tag_level_windows(readings, tags).collect())
+    assert got == [("basin", low + 8, 1, 1, 1, 1), ("basin", high - 7, 1, 2, 2, 3)]
+    pumps = spark.createDataFrame([(1, "a", low + 9, 5), (2, "a", high, 6)], "event_seq long, sensor_id string, t long, v int")
+    levels = {r["event_seq"]: (r["level_before"], r["level_after"]) for r in sensors.pump_level_response(pumps, readings).collect()}
+    assert levels == {1: (1, None), 2: (3, None)}

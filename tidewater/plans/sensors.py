@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import comma_fields, field, is_valid_utf8, strict_int, strict_long
-from tidewater.functions.time import window_start
 from tidewater.operators.joins import next_after
 from tidewater.plans.common import load, sensor_feed
 from tidewater.plans.sql import EVENT_S, comma_fields as fields_sql, floor_to, int32, int64
@@ -54,10 +53,14 @@ def pump_level_response(pumps: DataFrame, readings: DataFrame, bound_s: int = 3)
 
 
 def tag_level_windows(readings: DataFrame, tags: DataFrame, size_s: int = 10) -> DataFrame:
-    """Per tag and tumbling event window: sensors and readings counted once each, and the range of levels."""
+    """Per tag and tumbling event window: sensors and readings counted once each, and the range of levels.
+
+    A reading whose window would start before the smallest 64-bit number is left out.
+    """
     names = tags.select("sensor_id", F.lower(F.trim("tag")).alias("tag")).distinct()
     timed = readings.select("sensor_id", "reading_id", "vc", strict_long("ts").alias("event_s")).where("event_s is not null")
-    once = timed.groupBy("sensor_id", "reading_id", window_start("event_s", size_s).alias("window_start_s")).agg(
+    start = F.try_subtract("event_s", F.pmod("event_s", F.lit(size_s)))
+    once = timed.withColumn("window_start_s", start).where("window_start_s is not null").groupBy("sensor_id", "reading_id", "window_start_s").agg(
         F.min("vc").alias("low"), F.max("vc").alias("high")
     )
     return once.join(names, "sensor_id").groupBy("tag", "window_start_s").agg(
