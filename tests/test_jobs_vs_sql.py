@@ -3,9 +3,27 @@
 import pytest
 
 from tests.oracle import assert_same, data_dir, duck
-from tidewater.plans import feeds, files, joins, kafka, lateness, levels, readings, sensors, timers, windows, words
+from tidewater.plans import (
+    corrections,
+    feeds,
+    files,
+    joins,
+    kafka,
+    lateness,
+    levels,
+    readings,
+    sensor_history,
+    sensors,
+    timers,
+    windows,
+    words,
+)
 
 CASES = [
+    (corrections.late_window_corrections_job, corrections.WINDOW_CORRECTIONS_SQL),
+    (sensor_history.source_reconciliation_job, sensor_history.SOURCE_RECONCILIATION_SQL),
+    (sensor_history.hourly_level_averages_job, sensor_history.HOURLY_AVERAGES_SQL),
+    (sensor_history.sensor_level_outliers_job, sensor_history.LEVEL_OUTLIERS_SQL),
     (sensors.deadline_watchdog_job, sensors.WATCHDOG_SQL),
     (sensors.sensor_latest_levels_job, sensors.LATEST_LEVELS_SQL),
     (sensors.pump_level_response_job, sensors.PUMP_RESPONSE_SQL),

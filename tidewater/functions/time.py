@@ -40,6 +40,13 @@ def window_start(t: Column | str, size: int, offset: int = 0) -> Column:
     return c - F.pmod(c, F.lit(size))
 
 
+def whole_units(t: Column | str, size: int) -> Column:
+    """``t / size`` rounded down, exact for every 64-bit integer."""
+    c = _c(t)
+    quotient = F.call_function("div", c, F.lit(size))
+    return F.when(F.pmod(c, F.lit(size)) == 0, quotient).otherwise(quotient - F.when(c < 0, 1).otherwise(0))
+
+
 def micros(ts: Column | str) -> Column:
     return F.unix_micros(_c(ts))
 
