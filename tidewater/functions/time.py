@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Largest epoch second whose microsecond value still fits a 64-bit timestamp.
 MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
+# The same for milliseconds, less some days so that windows and delays can be added.
+MAX_MILLIS_SECONDS = 9_223_372_036_000_000
 
 
 def _c(col: Column | str) -> Column:
@@ -24,8 +26,21 @@ def representable_seconds(seconds: Column | str) -> Column:
     return F.when(s.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS), s)
 
 
+def in_calendar(seconds: Column | str, window_s: int = 0) -> Column:
+    """Whether timestamps can hold this time and the bounds of any window of ``window_s`` around it."""
+    return _c(seconds).between(window_s - MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS - window_s)
+
+
 def epoch_ms_from_seconds(seconds: Column | str) -> Column:
-    return _c(seconds) * F.lit(1000)
+    """Milliseconds of any 64-bit second; a time too far off for that counts as the farthest that fits."""
+    s = _c(seconds)
+    return F.when(s.between(-MAX_MILLIS_SECONDS, MAX_MILLIS_SECONDS), s).otherwise(F.signum(s).cast("long") * MAX_MILLIS_SECONDS) * F.lit(1000)
+
+
+def ms_between(later: Column, earlier: Column) -> Column:
+    """``later - earlier``, or the nearest 64-bit number where it doesn't fit; null if either is null."""
+    farthest = F.when(later > earlier, F.lit((1 << 63) - 1)).when(later < earlier, F.lit(-(1 << 63)))
+    return F.coalesce(F.try_subtract(later, earlier), farthest)
 
 
 def seconds_to_timestamp(seconds: Column | str) -> Column:

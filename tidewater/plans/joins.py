@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import micros
+from tidewater.functions.time import epoch_ms_from_seconds, in_calendar, micros
 from tidewater.operators.events import with_event_time_from_long
 from tidewater.operators.joins import full_history_join, interval_join, interval_totals, window_join
 from tidewater.operators.scans import plan_buckets
@@ -29,11 +29,11 @@ DELAY_MS = 3000
 
 
 def _readings(readings: DataFrame) -> DataFrame:
-    return timed_readings(readings).select("seq", "sensor_id", F.col("event_s").alias("reading_s"), "arrived_at")
+    return timed_readings(readings, as_instant=False).select("seq", "sensor_id", F.col("event_s").alias("reading_s"), "arrived_at")
 
 
 def _pumps(pumps: DataFrame) -> DataFrame:
-    timed = with_event_time_from_long(pumps, "t")
+    timed = with_event_time_from_long(pumps, "t", as_instant=False)
     return timed.select("event_seq", "sensor_id", F.col("event_s").alias("pump_s"), "v", "arrived_at")
 
 
@@ -48,7 +48,9 @@ def sensor_tag_history(readings: DataFrame, tags: DataFrame) -> DataFrame:
 def readings_pumps_window_join(readings: DataFrame, pumps: DataFrame, size_s: int = JOIN_WINDOW_S) -> DataFrame:
     """Reading and pump pairs of one sensor in the same tumbling event window."""
     pairs = window_join(
-        _readings(readings).drop("arrived_at"), _pumps(pumps).drop("arrived_at"), "sensor_id", "reading_s", "pump_s", size_s, "_ws"
+        _readings(readings).drop("arrived_at").where(in_calendar("reading_s", size_s)),
+        _pumps(pumps).drop("arrived_at").where(in_calendar("pump_s", size_s)),
+        "sensor_id", "reading_s", "pump_s", size_s, "_ws",
     )
     return pairs.select(
         "sensor_id", F.timestamp_seconds("_ws").alias("window_start"), "seq", "event_seq", "reading_s", "pump_s", "v"
@@ -91,7 +93,7 @@ def interleaved(readings: DataFrame, pumps: DataFrame) -> DataFrame:
     right = _pumps(pumps).select(
         F.lit(1).alias("side"), F.col("event_seq").alias("id"), "sensor_id", F.col("pump_s").alias("t_s"), "arrived_at", "v"
     )
-    return left.unionByName(right).withColumn("event_ms", F.col("t_s") * F.lit(1000))
+    return left.unionByName(right).withColumn("event_ms", epoch_ms_from_seconds("t_s"))
 
 
 def _marked_log(readings: DataFrame, pumps: DataFrame, delay_ms: int) -> DataFrame:
@@ -151,7 +153,7 @@ def window_join_live(readings: DataFrame, pumps: DataFrame, size_s: int = JOIN_W
     A row whose window had already fired when it arrived drops out; at the
     end of input every window fires.
     """
-    marked = _marked_log(readings, pumps, 0).withColumn("_ws", tumbling_start("t_s", size_s))
+    marked = _marked_log(readings, pumps, 0).where(in_calendar("t_s", size_s)).withColumn("_ws", tumbling_start("t_s", size_s))
     if materialize:
         marked = _materialized(marked)
     end_ms = (F.col("_ws") + F.lit(size_s)) * F.lit(1000)

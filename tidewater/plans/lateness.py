@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import micros
+from tidewater.functions.time import in_calendar, micros, ms_between
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.operators.scans import DEFAULT_ROWS_PER_BUCKET, plan_buckets, running_max_before
 from tidewater.operators.watermark import (
@@ -40,13 +40,14 @@ def marked_readings(readings: DataFrame, delay_ms: int, rows_per_bucket: int = D
     """
     buckets = plan_buckets(readings.select("seq"), F.col("seq"), rows_per_bucket)
     return with_arrival_watermark(
-        timed_readings(readings), "event_ms", ["seq"], F.col("seq"), delay_ms, "watermark_ms", rows_per_bucket, buckets
+        timed_readings(readings, as_instant=False), "event_ms", ["seq"], F.col("seq"), delay_ms, "watermark_ms", rows_per_bucket, buckets
     )
 
 
 def _windowed(marked: DataFrame, size_s: int) -> DataFrame:
+    """Marked rows with their window, as far as timestamps can hold its bounds."""
     ws = tumbling_start("event_s", size_s)
-    return marked.withColumn("_ws", ws).withColumn("_end_ms", (F.col("_ws") + F.lit(size_s)) * F.lit(1000))
+    return marked.where(in_calendar("event_s", size_s)).withColumn("_ws", ws).withColumn("_end_ms", (F.col("_ws") + F.lit(size_s)) * F.lit(1000))
 
 
 def window_collect_with_watermark(readings: DataFrame, delay_ms: int, size_s: int = SIZE_S) -> DataFrame:
@@ -87,7 +88,7 @@ def watermark_per_row_audit(readings: DataFrame, delay_ms: int = DELAY_MS) -> Da
         "sensor_id",
         "event_ms",
         "watermark_ms",
-        (F.col("watermark_ms") - F.col("event_ms")).alias("behind_ms"),
+        ms_between(F.col("watermark_ms"), F.col("event_ms")).alias("behind_ms"),
     )
 
 
@@ -109,7 +110,7 @@ def watermark_periodic_audit(readings: DataFrame, delay_ms: int = DELAY_MS, peri
     period began. Periods are folded to one row each first, so the ordered
     scan runs over periods, not rows.
     """
-    timed = timed_readings(readings).withColumn("_p", micros("arrived_at") - F.pmod(micros("arrived_at"), F.lit(period_us)))
+    timed = timed_readings(readings, as_instant=False).withColumn("_p", micros("arrived_at") - F.pmod(micros("arrived_at"), F.lit(period_us)))
     periods = timed.groupBy("_p").agg(F.max("event_ms").alias("_max"))
     # Bucket the period keys from the raw arrival column (no parse, no aggregate).
     buckets = plan_buckets(readings.select("arrived_at"), micros("arrived_at"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import in_calendar
 from tidewater.operators.ranking import most_frequent, report_blocks
 from tidewater.operators.scans import plan_buckets
 from tidewater.operators.watermark import window_closed, with_arrival_watermark
@@ -82,10 +83,10 @@ def socket_top_levels(
     arrived before it (``seq`` order); a row whose window had already fired
     is dropped from that window, exactly as a live job would drop it.
     """
-    parsed = parsed_sensor_lines(lines, min_fields=3).where(F.col("vc").isNotNull())
+    parsed = parsed_sensor_lines(lines, min_fields=3, as_instant=False).where(F.col("vc").isNotNull())
     buckets = plan_buckets(lines.select("seq"), F.col("seq"))
     marked = with_arrival_watermark(parsed, "event_ms", ["seq"], F.col("seq"), delay_ms, buckets=buckets)
-    windows = assign_sliding(marked, "event_s", size_s, slide_s, "_ws")
+    windows = assign_sliding(marked.where(in_calendar("event_s", size_s)), "event_s", size_s, slide_s, "_ws")
     end_ms = (F.col("_ws") + F.lit(size_s)) * F.lit(1000)
     kept = windows.where(~window_closed(F.col("watermark_ms"), end_ms))
     counts = kept.groupBy("_ws", "vc").agg(F.count(F.lit(1)).alias("count"))

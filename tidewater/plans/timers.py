@@ -20,7 +20,7 @@ def event_time_deadline_alerts(readings: DataFrame, after_ms: int = AFTER_MS, de
     After the whole input the watermark is the largest event time minus the
     delay minus 1 ms; it is computed as a scalar subquery, not on the driver.
     """
-    timed = timed_readings(readings)
+    timed = timed_readings(readings, as_instant=False)
     registered = timed.select("sensor_id", (F.col("event_ms") + F.lit(after_ms)).alias("deadline_ms"))
     final_watermark = timed.agg(F.max("event_ms") - F.lit(delay_ms + 1)).scalar()
     return fired_by_final_watermark(registered, ["sensor_id"], "deadline_ms", final_watermark)

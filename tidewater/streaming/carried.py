@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.operators.joins import interval_join
 from tidewater.operators.sessions import merge_spans
 from tidewater.operators.watermark import LATE, ON_TIME, REFIRE, lateness_class, with_arrival_watermark, with_two_sided_watermark
-from tidewater.functions.time import window_start
+from tidewater.functions.time import in_calendar, ms_between, window_start
 from tidewater.plans.common import timed_readings
 from tidewater.plans.sensors import latest_levels
 from tidewater.streaming.late_split import parquet_sink
@@ -91,8 +91,8 @@ def start_lateness_audit(readings: DataFrame, out_dir: str, state_dir: str, chec
     clock, out = _Clock(state_dir, delay_ms), parquet_sink(out_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        marked, _ = clock.mark(timed_readings(batch), batch_id)
-        behind = (F.col("watermark_ms") - F.col("event_ms")).alias("behind_ms")
+        marked, _ = clock.mark(timed_readings(batch, as_instant=False), batch_id)
+        behind = ms_between(F.col("watermark_ms"), F.col("event_ms")).alias("behind_ms")
         out(marked.select("seq", "sensor_id", "event_ms", "watermark_ms", behind), batch_id)
 
     return _start(readings, step, checkpoint_dir, trigger)
@@ -111,9 +111,9 @@ def start_allowed_lateness(readings: DataFrame, out_dir: str, late_dir: str, sta
     windows = CarriedTable(f"{state_dir}/windows", "sensor_id string, ws long, fired boolean, n long, vc long, again long, again_vc long")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        marked, watermark = clock.mark(timed_readings(batch), batch_id)
+        marked, watermark = clock.mark(timed_readings(batch, as_instant=False), batch_id)
         end_ms = (F.col("ws") + F.lit(size_s)) * F.lit(1000)
-        rows = marked.withColumn("ws", window_start("event_s", size_s))
+        rows = marked.where(in_calendar("event_s", size_s)).withColumn("ws", window_start("event_s", size_s))
         rows = rows.withColumn("_class", lateness_class(F.col("watermark_ms"), end_ms, allowed_ms)).persist()
         late(rows.where(F.col("_class") == LATE).select("seq", "sensor_id", "event_s", "ws", "watermark_ms"), batch_id)
 
