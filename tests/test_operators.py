@@ -253,3 +253,14 @@ def test_sensor_jobs_take_every_64_bit_event_time(spark):
     pumps = spark.createDataFrame([(1, "a", low + 9, 5), (2, "a", high, 6)], "event_seq long, sensor_id string, t long, v int")
     levels = {r["event_seq"]: (r["level_before"], r["level_after"]) for r in sensors.pump_level_response(pumps, readings).collect()}
     assert levels == {1: (1, None), 2: (3, None)}
+
+
+def _tasks(df):
+    """How many tasks hold rows of the result."""
+    return df.select(F.spark_partition_id().alias("p")).distinct().count()
+
+
+def test_many_short_sessions_are_shared_by_all_tasks(spark):
+    df = spark.range(2000).select((F.col("id") % 500).cast("string").alias("k"), (F.col("id") * 100).alias("t"))
+    out = merge_spans(df, ["k"], F.col("t"), F.col("t") + 5, 5)
+    assert out.count() == 2000 and _tasks(out) == 8

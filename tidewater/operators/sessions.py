@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.parts import dealt
+
 
 def merge_spans(
     df: DataFrame,
@@ -39,7 +41,7 @@ def merge_spans(
     ordered = Window.partitionBy(*keys).orderBy("_s")
     reach = F.max("_e").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reach.isNull() | (F.col("_s") > reach), F.lit(1)).otherwise(F.lit(0))
-    flagged = granules.withColumn("_open", opens)
+    flagged = dealt(granules, *keys).withColumn("_open", opens)
     numbered = flagged.withColumn(
         "_sid", F.sum("_open").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
