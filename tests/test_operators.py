@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import space_tokens, strict_int, strict_long
 from tidewater.operators.counting import count_window_sliding, count_window_tumbling
-from tidewater.operators.joins import interval_join, interval_totals, window_join
+from tidewater.operators.joins import interval_join, interval_totals, next_after, window_join
 from tidewater.operators.lines import BAD_LEVEL, TOO_FEW_FIELDS, parse_sensor_line
 from tidewater.operators.ranking import most_frequent
 from tidewater.operators.scans import keyed_row_number, keyed_running_sums, running_max_before
@@ -264,3 +264,10 @@ def test_many_short_sessions_are_shared_by_all_tasks(spark):
     df = spark.range(2000).select((F.col("id") % 500).cast("string").alias("k"), (F.col("id") * 100).alias("t"))
     out = merge_spans(df, ["k"], F.col("t"), F.col("t") + 5, 5)
     assert out.count() == 2000 and _tasks(out) == 8
+
+
+def test_rows_that_look_for_a_later_time_are_shared_by_all_tasks(spark):
+    df = spark.range(2000).select((F.col("id") % 500).cast("string").alias("k"), F.col("id").alias("t"))
+    out = next_after(df, df.unionByName(df), ["k"], "t", "t", 100, "next")
+    assert out.where("next = t + 500").count() == 1500 and out.where("next is null").count() == 500
+    assert _tasks(out) == 8
