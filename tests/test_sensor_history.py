@@ -92,3 +92,17 @@ def test_compaction_keeps_every_line(spark, tmp_path):
     assert len(more) == 170 and compact(spark, archive) > 0 and held() == more
     assert archive_summary(read_archive(spark, archive)).where("file_count > 1").count() == 0
     assert all(os.path.exists(r.path.removeprefix("file:")) for r in replaced_files(spark, archive).collect())
+
+
+def test_reading_an_archive_takes_no_more_jobs_for_more_files(spark, tmp_path):
+    def jobs(files):
+        archive = str(tmp_path / str(files))
+        lines = spark.range(files * 10).selectExpr("'2026-03-01 08' as bucket", "repeat('x', 99) as line").repartition(4)
+        write_bucketed_text(lines, archive, roll_bytes=1000)
+        spark.sparkContext.setJobGroup(archive, "read")
+        assert read_archive(spark, archive).count() == files * 10
+        found = len(spark.sparkContext.statusTracker().getJobIdsForGroup(archive))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return found
+
+    assert jobs(100) == jobs(8)
