@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.oracle import data_dir
 from tidewater.functions.time import whole_units
 from tidewater.plans import corrections, sensor_history
+from tidewater.plans.sensors import tag_level_windows
 from tidewater.sinks.compaction import FOLDER, archive_summary, compact, read_archive, replaced_files
 from tidewater.sinks.files import write_bucketed_text
 
@@ -106,3 +107,17 @@ def test_reading_an_archive_takes_no_more_jobs_for_more_files(spark, tmp_path):
         return found
 
     assert jobs(100) == jobs(8)
+
+
+def test_sensors_and_readings_of_a_tag_are_counted_apart(spark):
+    readings = spark.createDataFrame(
+        [("a", 1, "5", 3), ("a", 1, "5", 3), ("b", 1, "6", 9), ("b", 2, "7", None), ("c", 3, "8", 1), ("b", 4, "12", None)],
+        "sensor_id string, reading_id long, ts string, vc int",
+    )
+    tags = spark.createDataFrame([("a", "X"), ("a", " x "), ("b", "x"), ("b", "y"), ("a", None)], "sensor_id string, tag string")
+    found = tag_level_windows(readings, tags)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("x", 0, 2, 2, 3, 9), ("x", 10, 1, 1, None, None), ("y", 0, 1, 2, 9, 9), ("y", 10, 1, 1, None, None), (None, 0, 1, 1, 3, 3)], key=str
+    )
+    # No step holds a copy of each row for each thing that it counts.
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()

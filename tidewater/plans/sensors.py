@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import comma_fields, field, is_valid_utf8, strict_int, strict_long
 from tidewater.operators.joins import next_after
+from tidewater.operators.parts import dealt
 from tidewater.plans.common import load, sensor_feed
 from tidewater.plans.sql import EVENT_S, comma_fields as fields_sql, floor_to, int32, int64
 
@@ -60,13 +61,16 @@ def tag_level_windows(readings: DataFrame, tags: DataFrame, size_s: int = 10) ->
     names = tags.select("sensor_id", F.lower(F.trim("tag")).alias("tag")).distinct()
     timed = readings.select("sensor_id", "reading_id", "vc", strict_long("ts").alias("event_s")).where("event_s is not null")
     start = F.try_subtract("event_s", F.pmod("event_s", F.lit(size_s)))
-    once = timed.withColumn("window_start_s", start).where("window_start_s is not null").groupBy("sensor_id", "reading_id", "window_start_s").agg(
-        F.min("vc").alias("low"), F.max("vc").alias("high")
-    )
-    return once.join(names, "sensor_id").groupBy("tag", "window_start_s").agg(
-        F.count_distinct("sensor_id").alias("sensor_count"), F.count_distinct("reading_id").alias("reading_count"),
-        F.min("low").alias("vc_min"), F.max("high").alias("vc_max"),
-    )
+    timed = timed.withColumn("window_start_s", start).where("window_start_s is not null")
+    window = ["tag", "window_start_s"]
+    # Sensors and readings are counted apart: in one step every row would be held once for each.
+    sensors = timed.select("sensor_id", "window_start_s").distinct().join(names, "sensor_id").groupBy(*window).agg(F.count("sensor_id").alias("sensor_count"))
+    tagged = dealt(timed.join(names, "sensor_id").select(*window, "reading_id", "vc"), "reading_id")
+    once = tagged.groupBy("reading_id", *window).agg(F.min("vc").alias("vc_min"), F.max("vc").alias("vc_max"))
+    readings_of = once.groupBy(*window).agg(F.count("reading_id").alias("reading_count"), F.min("vc_min").alias("vc_min"), F.max("vc_max").alias("vc_max"))
+    # A union rather than a join, which would lose a null tag.
+    both = readings_of.unionByName(sensors, allowMissingColumns=True).groupBy(*window)
+    return both.agg(F.max("sensor_count").alias("sensor_count"), F.max("reading_count").alias("reading_count"), F.min("vc_min").alias("vc_min"), F.max("vc_max").alias("vc_max"))
 
 
 def deadline_watchdog(requests: DataFrame, readings: DataFrame) -> DataFrame:
