@@ -16,6 +16,7 @@ from tidewater.operators.sessions import merge_spans
 from tidewater.operators.timers import fired_by_final_watermark, set_delete_fire_counts
 from tidewater.operators.watermark import lateness_class, with_arrival_watermark, with_two_sided_watermark
 from tidewater.operators.windows import assign_sliding, tumbling_start
+from tidewater.plans.windows import session_window_gap
 
 
 def test_space_tokens_follow_java_split(spark):
@@ -271,3 +272,9 @@ def test_rows_that_look_for_a_later_time_are_shared_by_all_tasks(spark):
     out = next_after(df, df.unionByName(df), ["k"], "t", "t", 100, "next")
     assert out.where("next = t + 500").count() == 1500 and out.where("next is null").count() == 500
     assert _tasks(out) == 8
+
+
+def test_ingest_sessions_are_shared_by_all_tasks(spark):
+    arrived = F.timestamp_seconds(F.col("id") * 100).alias("arrived_at")
+    out = session_window_gap(spark.range(2000).select((F.col("id") % 500).cast("string").alias("sensor_id"), arrived))
+    assert out.count() == 2000 and _tasks(out) == 8
