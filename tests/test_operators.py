@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.parsing import space_tokens, strict_int, strict_long
 from tidewater.operators.counting import count_window_sliding, count_window_tumbling
+from tidewater.operators.dedup import drop_copies
 from tidewater.operators.joins import interval_join, interval_totals, next_after, window_join
 from tidewater.operators.lines import BAD_LEVEL, TOO_FEW_FIELDS, parse_sensor_line
 from tidewater.operators.ranking import most_frequent
@@ -278,3 +279,9 @@ def test_ingest_sessions_are_shared_by_all_tasks(spark):
     arrived = F.timestamp_seconds(F.col("id") * 100).alias("arrived_at")
     out = session_window_gap(spark.range(2000).select((F.col("id") % 500).cast("string").alias("sensor_id"), arrived))
     assert out.count() == 2000 and _tasks(out) == 8
+
+
+def test_copies_are_dropped_by_all_tasks(spark):
+    df = spark.range(2000).select((F.col("id") % 1000).alias("a"), (F.col("id") % 10).cast("string").alias("b"))
+    out = drop_copies(df, ["a", "b"])
+    assert out.count() == 1000 and _tasks(out) == 8

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.parts import dealt
+
 
 def keep_first_arrival(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per key: the row with the smallest ``order`` value, unchanged.
@@ -21,5 +23,9 @@ def keep_first_arrival(df: DataFrame, keys: Sequence[str], order: str) -> DataFr
 
 
 def drop_copies(df: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Collapse rows that share ``identity``; such rows are known to be copies."""
-    return df.dropDuplicates(list(identity))
+    """Collapse rows that share ``identity``; such rows are known to be copies.
+
+    Most rows have no copy, so they are dealt out before they are compared:
+    no task remembers every row that it reads.
+    """
+    return dealt(df, *identity).dropDuplicates(list(identity))
