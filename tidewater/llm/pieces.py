@@ -58,7 +58,12 @@ def load_pieces(model_file: str) -> Pieces:
 
 
 class Encoder:
-    """Encodes and decodes with one model; remembers the units it has seen."""
+    """Encodes and decodes with one model; remembers the units it has seen.
+
+    Pieces are handled by number: their id, or a higher number for single
+    characters without a piece. ``other`` stands for all characters that occur
+    in no piece.
+    """
 
     def __init__(self, model: Pieces):
         self.text = list(model.pieces)
@@ -69,17 +74,24 @@ class Encoder:
         self.byte = {i: byte_ids[p] for i, p in enumerate(model.pieces) if p in byte_ids and not model.ordinary[i]}
         self.byte_id = {b: i for i, b in self.byte.items()}
         self.halves: dict[str, tuple[str, str]] = {}
-        self.prefix: dict[str, int] = {}
+        whole = [piece for piece in self.id if self._merges_to_itself(piece)]
+        self.names = [*self.text, *sorted({c for p in self.id for c in p} - self.id.keys())]
+        self.other = len(self.names)
+        number = self.id | {c: i for i, c in enumerate(self.names) if i >= len(self.text)}
+        self.size = [*map(len, self.names), 1]
+        # The next shorter piece that starts the same; none after a single character.
+        self.shorter = [-1] * (self.other + 1)
         self.automaton = ahocorasick.Automaton()
-        for piece in self.id:
-            if self._merges_to_itself(piece):
-                self.automaton.add_word(piece, len(piece))
+        for piece in [*whole, *self.names[len(self.text) :]]:
+            self.automaton.add_word(piece, number[piece])
+            starts = (piece[:n] for n in range(len(piece) - 1, 0, -1))
+            self.shorter[number[piece]] = next((number[x] for x in starts if x in self.halves or len(x) == 1), -1)
         self.automaton.make_automaton()
         self.longest = max(map(len, self.id))
         # Merges never cross from a word into the spaces after it unless a piece does.
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.id)
         self.units = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*", re.DOTALL)
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.known: dict[str, tuple[bytes, str]] = {}
         self.older: dict[str, tuple[bytes, str]] = {}
 
@@ -96,14 +108,13 @@ class Encoder:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return True
 
-    def fits(self, left: str, right: str) -> bool:
+    def fits(self, left: int, right: int) -> bool:
         """Whether the merges leave a border between two neighbouring pieces."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            if len(self.pairs) > KEPT_UNITS:
-                self.pairs.clear()
-            found = self.pairs[left, right] = self._border_stays(left, right)
-        return found
+        if len(self.pairs) > KEPT_UNITS:
+            self.pairs.clear()
+        stays = self.other in (left, right) or self._border_stays(self.names[left], self.names[right])
+        self.pairs[left << 32 | right] = stays
+        return stays
 
     def _border_stays(self, left: str, right: str) -> bool:
         rank, halves, limit = self.rank, self.halves, len(self.rank) + 1
@@ -120,14 +131,6 @@ class Encoder:
             else:
                 limit, right = when_right + 1, halves[right][0]
 
-    def _shorter(self, piece: str) -> int:
-        """Length of the next shorter piece that starts the same; 0 after a single character."""
-        found = self.prefix.get(piece)
-        if found is None:
-            sizes = range(len(piece) - 1, 1, -1)
-            found = self.prefix[piece] = next((n for n in sizes if piece[:n] in self.halves), int(len(piece) > 1))
-        return found
-
     def _find_longest(self, unit: str, at: int, longest: list[int]) -> None:
         """Fill in the longest piece at a position and where one longest piece after the other leads from there.
 
@@ -135,58 +138,59 @@ class Encoder:
         """
         first, seen = at, unit[at : at + AHEAD * self.longest]
         sure = len(unit) if first + len(seen) == len(unit) else first + len(seen) - self.longest
-        for end, size in self.automaton.iter_long(seen):
-            start = first + end - size + 1
+        sizes = self.size
+        for end, piece in self.automaton.iter_long(seen):
+            start = first + end - sizes[piece] + 1
             if start > sure:
                 return
-            # Characters that are no piece stand alone.
-            longest[at:start] = [1] * (start - at)
-            if longest[start]:
+            if start > at:
+                longest[at:start] = [self.other] * (start - at)
+            if longest[start] >= 0:
                 return
-            longest[start] = size
+            longest[start] = piece
             at = first + end + 1
-        longest[at:sure] = [1] * (sure - at)
+        if sure > at:
+            longest[at:sure] = [self.other] * (sure - at)
 
-    def split(self, unit: str) -> list[str]:
+    def split(self, unit: str) -> list[int]:
         """The pieces of a unit; characters that are no piece stand alone."""
-        pairs, longest, last = self.pairs, [0] * len(unit), len(unit)
+        pairs, sizes, shorter = self.pairs, self.size, self.shorter
+        longest, last = [-1] * len(unit), len(unit)
         self._find_longest(unit, 0, longest)
         failed: set[int] = set()
-        out: list[str] = []
-        at, size = 0, longest[0]
+        out: list[int] = []
+        at, piece = 0, longest[0]
         while True:
-            while size:
-                piece = unit[at : at + size]
-                if at + size not in failed:
+            while piece >= 0:
+                if at + sizes[piece] not in failed:
                     if not out:
                         break
-                    fits = pairs.get((out[-1], piece))
+                    fits = pairs.get(out[-1] << 32 | piece)
                     if self.fits(out[-1], piece) if fits is None else fits:
                         break
-                size = self._shorter(piece)
-            if size:
+                piece = shorter[piece]
+            if piece >= 0:
                 out.append(piece)
-                at += size
+                at += sizes[piece]
                 if at == last:
                     return out
-                if not longest[at]:
+                if longest[at] < 0:
                     self._find_longest(unit, at, longest)
-                size = longest[at]
+                piece = longest[at]
             else:
                 failed.add(at)
-                size = len(out.pop())
-                at -= size
-                size = self._shorter(unit[at : at + size])
+                piece = out.pop()
+                at -= sizes[piece]
+                piece = shorter[piece]
 
     def _unit(self, unit: str) -> tuple[bytes, str]:
-        # Mostly the longest pieces one after the other are the answer; borders not seen before go the long way.
-        pieces = [unit[end - size + 1 : end + 1] for end, size in self.automaton.iter_long(unit)]
-        if "".join(pieces) != unit or not all(map(self.pairs.get, zip(pieces, pieces[1:], strict=False))):
-            pieces = self.split(unit)
-        ids = [self.id.get(piece, -1) for piece in pieces]
-        if -1 not in ids:
-            return array("i", ids).tobytes(), unit.replace(SPACE, " ")
-        ids = [i for piece in pieces for i in ([self.id[piece]] if piece in self.id else [self.byte_id[b] for b in piece.encode()])]
+        pieces = self.split(unit)
+        if max(pieces) < len(self.text):
+            return array("i", pieces).tobytes(), unit.replace(SPACE, " ")
+        ids, at = [], 0
+        for piece in pieces:
+            ids += [piece] if piece < len(self.text) else [self.byte_id[b] for b in unit[at].encode()]
+            at += self.size[piece]
         return array("i", ids).tobytes(), self._pieces_text(ids)
 
     def _pieces_text(self, ids: list[int]) -> str:
