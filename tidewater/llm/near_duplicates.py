@@ -36,6 +36,7 @@ ROWS_PER_BAND = 8
 MISSED = 1e-4
 PART_SHINGLES = 2_000_000
 PART_DOCUMENTS = 3_000
+ROWS_AT_ONCE = 500
 
 
 def bands_for(threshold: float, rows: int = ROWS_PER_BAND, missed: float = MISSED) -> int:
@@ -97,32 +98,36 @@ def _links(threshold: float):
         sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
         n, sizes = len(sets), np.array([len(s) for s in sets])
         every = np.concatenate(sets)
-        owner = np.repeat(np.arange(n), sizes)
+        owner = np.repeat(np.arange(n, dtype=np.int32), sizes)
         order = np.argsort(every, kind="stable")
         every, owner = every[order], owner[order]
         first = np.concatenate([[True], every[1:] != every[:-1]])
-        column = np.cumsum(first) - 1
+        column = np.cumsum(first, dtype=np.int32) - 1
+        del every, order, first
         shared = np.bincount(column) > 1
         at = np.flatnonzero(shared[column])
-        column, owner = (np.cumsum(shared) - 1)[column[at]], owner[at]
+        column, owner = (np.cumsum(shared, dtype=np.int32) - 1)[column[at]], owner[at]
         common = np.zeros((n, n), np.float32)
         step = max(1, min(int(shared.sum()), (1 << 22) // n))
         cuts = np.searchsorted(column, np.arange(0, shared.sum() + step, step))
         for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
             has = np.zeros((n, step), np.float32)
             has[owner[a:b], column[a:b] - k * step] = 1
-            common += has @ has.T
-        near = np.zeros((n, n), bool)
-        for i in range(n):
-            both = common[i].astype(np.int64)
-            near[i] = 1000 * both >= per_mille * (sizes[i] + sizes - both)
+            # Some rows at a time, so that there is only one table of all pairs; its upper half is enough.
+            for i in range(0, n, ROWS_AT_ONCE):
+                common[i : i + ROWS_AT_ONCE, i:] += has[i : i + ROWS_AT_ONCE] @ has[i:].T
+
+        def near(i: int) -> np.ndarray:
+            both = np.concatenate([common[:i, i], common[i, i:]]).astype(np.int64)
+            return 1000 * both >= per_mille * (sizes[i] + sizes - both)
+
         label = np.full(n, -1)
         out = []
         for i in np.argsort(ids):
             if label[i] < 0:
                 label[i], ahead = i, [i]
                 while ahead:
-                    for j in np.flatnonzero(near[ahead.pop()] & (label < 0)):
+                    for j in np.flatnonzero(near(ahead.pop()) & (label < 0)):
                         label[j] = i
                         ahead.append(j)
                         out.append((ids[j], ids[i]))
