@@ -285,3 +285,10 @@ def test_copies_are_dropped_by_all_tasks(spark):
     df = spark.range(2000).select((F.col("id") % 1000).alias("a"), (F.col("id") % 10).cast("string").alias("b"))
     out = drop_copies(df, ["a", "b"])
     assert out.count() == 1000 and _tasks(out) == 8
+
+
+def test_tasks_that_read_spans_remember_none_of_them(spark):
+    df = spark.range(2000).select((F.col("id") % 500).cast("string").alias("k"), (F.col("id") * 100).alias("t"))
+    plan = merge_spans(df, ["k"], F.col("t"), F.col("t") + 5, 5)._jdf.queryExecution().executedPlan().toString()
+    reading = plan[plan.rindex("Exchange") :]
+    assert "Range" in reading and "Aggregate" not in reading

@@ -5,6 +5,10 @@ fixed width no larger than the shortest span: two rows of one granule are
 closer than any span is long, so they always share a session. The ordered
 gaps-and-islands pass then runs over granules rather than rows, which bounds
 the work for a hot key by its time range instead of its row count.
+
+Most granules hold few rows, so rows are dealt out before they are folded: a
+task that reads the table remembers none of them. A session is written where
+its last granule stands, from running totals, so sessions are not grouped again.
 """
 
 from __future__ import annotations
@@ -35,16 +39,27 @@ def merge_spans(
     tells how many rows a span already stands for (default: one).
     """
     staged = df.select(*keys, start.alias("_s"), end.alias("_e"), (F.col(rows) if rows else F.lit(1)).alias("_n"))
-    granules = staged.groupBy(*keys, (F.col("_s") - F.pmod("_s", F.lit(granule))).alias("_g")).agg(
+    granule_start = F.col("_s") - F.pmod("_s", F.lit(granule))
+    granules = dealt(staged.withColumn("_g", granule_start), *keys, "_g").groupBy(*keys, "_g").agg(
         F.min("_s").alias("_s"), F.max("_e").alias("_e"), F.sum("_n").alias("_n")
     )
     ordered = Window.partitionBy(*keys).orderBy("_s")
-    reach = F.max("_e").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(reach.isNull() | (F.col("_s") > reach), F.lit(1)).otherwise(F.lit(0))
-    flagged = dealt(granules, *keys).withColumn("_open", opens)
-    numbered = flagged.withColumn(
-        "_sid", F.sum("_open").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = dealt(granules, *keys).select(
+        *keys, "_s", "_n",
+        F.max("_e").over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.max("_e").over(so_far).alias("_reach"),
+        F.sum("_n").over(so_far).alias("_total"),
+        F.lead("_s").over(ordered).alias("_next"),
+    )
+    opens = F.col("_before").isNull() | (F.col("_s") > F.col("_before"))
+    closes = F.col("_next").isNull() | F.col("_reach").isNull() | (F.col("_next") > F.col("_reach"))
+    # Starts and totals only grow, so the largest so far belongs to the session that is open.
+    sessions = running.select(
+        *keys, "_reach", "_total", closes.alias("_closes"),
+        F.max(F.when(opens, F.col("_s"))).over(so_far).alias("_start"),
+        F.max(F.when(opens, F.col("_total") - F.col("_n"))).over(so_far).alias("_earlier"),
+    )
+    return sessions.where("_closes").select(
+        *keys, F.col("_start").alias(out_start), F.col("_reach").alias(out_end), (F.col("_total") - F.col("_earlier")).alias(out_count)
     )
-    return numbered.groupBy(*keys, "_sid").agg(
-        F.min("_s").alias(out_start), F.max("_e").alias(out_end), F.sum("_n").alias(out_count)
-    ).drop("_sid")
