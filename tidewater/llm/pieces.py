@@ -71,8 +71,10 @@ class Encoder:
         order = sorted(self.id.values(), key=lambda i: -model.scores[i])
         self.rank = {model.pieces[i]: r for r, i in enumerate(order)}
         byte_ids = {f"<0x{b:02X}>": b for b in range(256)}
-        self.byte = {i: byte_ids[p] for i, p in enumerate(model.pieces) if p in byte_ids and not model.ordinary[i]}
-        self.byte_id = {b: i for i, b in self.byte.items()}
+        self.byte_id = {byte_ids[p]: i for i, p in enumerate(model.pieces) if p in byte_ids and not model.ordinary[i]}
+        self.raw = [p.replace(SPACE, " ").encode() for p in model.pieces]
+        for byte, i in self.byte_id.items():
+            self.raw[i] = bytes([byte])
         self.halves: dict[str, tuple[str, str]] = {}
         whole = [piece for piece in self.id if self._merges_to_itself(piece)]
         self.names = [*self.text, *sorted({c for p in self.id for c in p} - self.id.keys())]
@@ -92,8 +94,9 @@ class Encoder:
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.id)
         self.units = re.compile(".+" if crossing else f"{SPACE}+[^{SPACE}]*", re.DOTALL)
         self.pairs: dict[int, bool] = {}
-        self.known: dict[str, tuple[bytes, str]] = {}
-        self.older: dict[str, tuple[bytes, str]] = {}
+        # Only the ids of a unit are kept: every Python process holds very many units for as long as it lives.
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _merges_to_itself(self, piece: str) -> bool:
         parts = list(piece)
@@ -183,19 +186,15 @@ class Encoder:
                 at -= sizes[piece]
                 piece = shorter[piece]
 
-    def _unit(self, unit: str) -> tuple[bytes, str]:
+    def _unit(self, unit: str) -> bytes:
         pieces = self.split(unit)
         if max(pieces) < len(self.text):
-            return array("i", pieces).tobytes(), unit.replace(SPACE, " ")
+            return array("i", pieces).tobytes()
         ids, at = [], 0
         for piece in pieces:
             ids += [piece] if piece < len(self.text) else [self.byte_id[b] for b in unit[at].encode()]
             at += self.size[piece]
-        return array("i", ids).tobytes(), self._pieces_text(ids)
-
-    def _pieces_text(self, ids: list[int]) -> str:
-        raw = b"".join(bytes([self.byte[i]]) if i in self.byte else self.text[i].encode() for i in ids)
-        return raw.decode("utf-8", "replace").replace(SPACE, " ")
+        return array("i", ids).tobytes()
 
     def round_trip(self, text: str) -> tuple[np.ndarray, str]:
         """Token ids of a text, and the text that these ids decode to."""
@@ -208,8 +207,8 @@ class Encoder:
         known, older = self.known, self.older
         for unit in set(units).difference(known):
             known[unit] = older.get(unit) or self._unit(unit)
-        found = [known[u] for u in units]
-        return np.frombuffer(b"".join([x[0] for x in found]), np.int32), "".join([x[1] for x in found])[1:]
+        ids = np.frombuffer(b"".join([known[u] for u in units]), np.int32)
+        return ids, b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=2)
